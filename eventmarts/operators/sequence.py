@@ -26,16 +26,20 @@ def previous_in_order(
     time_col: str = "event_time",
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
     prefix: str = "prev_",
+    segment: Column = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each carry column: its value on the row just before.
 
-    ``order`` must start with ``time_col`` so that segments are contiguous in
-    the order. Rows keep their columns; the first row of a key gets NULLs.
+    Segments are ``segment`` when given, else time buckets of ``time_col``;
+    either way they must not decrease along ``order``. Rows keep their
+    columns; the first row of a key gets NULLs.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     cols = df.columns
     seg = "_seg"
-    staged = df.withColumn(seg, time_segment(F.col(time_col), segment_seconds))
+    if segment is None:
+        segment = time_segment(F.col(time_col), segment_seconds)
+    staged = df.withColumn(seg, segment)
     w = Window.partitionBy(*keys, seg).orderBy(*order)
     local = staged.select(
         "*",

@@ -8,7 +8,7 @@ the landed messages, so every job reads the whole input of every run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmarts.operators import clean, fraud, funnel
+from eventmarts.operators import clean, fraud, funnel, quality, reports, runs, sessions, shop
 from eventmarts.sources import tables
 
 
@@ -16,6 +16,22 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_events(tables.read_raw_events(spark, tables_dir))
 
 
+def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.fraud_alerts(silver(spark, tables_dir))
+
+
+def funnel_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.funnel_mart(silver(spark, tables_dir))
+
+
+def mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.run_snapshots(
+        tables.read_run_registry(spark, tables_dir), tables.read_raw_events(spark, tables_dir)
+    )
+
+
+# Layers ---------------------------------------------------------------------
+
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, valid, deduplicated events of every run."""
     return silver(spark, tables_dir)
@@ -23,9 +39,215 @@ def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct users per step and conversion from the step before."""
-    return funnel.funnel_mart(silver(spark, tables_dir))
+    return funnel_mart(spark, tables_dir)
 
 
 def fraud_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rapid repeat, high-amount and country-change alerts, default thresholds."""
-    return fraud.fraud_alerts(silver(spark, tables_dir))
+    return alerts(spark, tables_dir)
+
+
+# Data health ----------------------------------------------------------------
+
+def validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invalid landed message with the first reason it failed."""
+    return clean.quarantine(tables.read_raw_events(spark, tables_dir))
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = tables.read_raw_events(spark, tables_dir)
+    return quality.data_quality_summary(bronze, clean.clean_events(bronze))
+
+
+def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_report(tables.read_raw_events(spark, tables_dir))
+
+
+def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.offset_gap_audit(tables.read_raw_events(spark, tables_dir))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_event_report(silver(spark, tables_dir))
+
+
+def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.partition_skew_report(tables.read_raw_events(spark, tables_dir))
+
+
+def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = tables.read_raw_events(spark, tables_dir)
+    return quality.run_inventory(
+        tables.read_run_registry(spark, tables_dir), bronze, clean.clean_events(bronze)
+    )
+
+
+def silver_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.silver_row_counts(silver(spark, tables_dir))
+
+
+def bronze_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.bronze_tail(tables.read_raw_events(spark, tables_dir))
+
+
+# Single-run reports -----------------------------------------------------------
+
+def latest_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_funnel_report(funnel_mart(spark, tables_dir))
+
+
+def funnel_mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.funnel_mart_preview(funnel_mart(spark, tables_dir))
+
+
+def alert_mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.alert_mart_preview(alerts(spark, tables_dir))
+
+
+def latest_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_rule_summary(alerts(spark, tables_dir))
+
+
+def latest_rule_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_rule_volume(alerts(spark, tables_dir))
+
+
+def user_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_risk_scores(alerts(spark, tables_dir))
+
+
+def latest_top_suspicious_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_top_suspicious_users(alerts(spark, tables_dir))
+
+
+def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = silver(spark, tables_dir)
+    return reports.alert_coverage(events, fraud.fraud_alerts(events))
+
+
+def country_change_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.country_change_trace(silver(spark, tables_dir))
+
+
+def user_risk_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.user_risk_rolling_7d(reports.user_risk_scores(alerts(spark, tables_dir)))
+
+
+# Funnel variants ----------------------------------------------------------------
+
+def funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.funnel_mart(silver(spark, tables_dir), group=("run_id", "event_date", "country"))
+
+
+def funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventmarts.functions.time import week_start
+    from pyspark.sql import functions as F
+
+    events = silver(spark, tables_dir).withColumn("week_start", week_start(F.col("event_date")))
+    return funnel.funnel_mart(events, group=("run_id", "week_start"))
+
+
+# Fraud variants -------------------------------------------------------------------
+
+def fraud_alerts_all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
+    return fraud.fraud_alerts_for_profiles(silver(spark, tables_dir), profiles)
+
+
+def purchase_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.purchase_gap_distribution(silver(spark, tables_dir))
+
+
+def user_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.user_country_history(silver(spark, tables_dir))
+
+
+# Shop analytics -------------------------------------------------------------------
+
+def daily_shop_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.daily_shop_kpis(silver(spark, tables_dir))
+
+
+def daily_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.daily_user_activity(silver(spark, tables_dir))
+
+
+def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.top_products_daily(silver(spark, tables_dir))
+
+
+def country_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.country_mix_daily(silver(spark, tables_dir))
+
+
+def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.top_active_users(silver(spark, tables_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.time_to_first_purchase(silver(spark, tables_dir))
+
+
+def search_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.search_query_terms(silver(spark, tables_dir))
+
+
+# Sessions -----------------------------------------------------------------------
+
+def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.sessionized(silver(spark, tables_dir))
+
+
+def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.sessionize_events(silver(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_summary(_sessions(spark, tables_dir))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_funnel(_sessions(spark, tables_dir))
+
+
+def session_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_conversion_daily(sessions.session_summary(_sessions(spark, tables_dir)))
+
+
+def step_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.step_transition_matrix(_sessions(spark, tables_dir))
+
+
+def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.cart_abandonment_daily(_sessions(spark, tables_dir))
+
+
+def search_term_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.search_term_conversion(_sessions(spark, tables_dir))
+
+
+# Across runs ---------------------------------------------------------------------
+
+def run_snapshot_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.require_rows(mapping(spark, tables_dir), "allowed run to report")
+
+
+def funnel_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trend = runs.funnel_trend(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+    return runs.require_rows(trend, "funnel rows in the mapped runs")
+
+
+def rule_summary_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.rule_trend(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+
+
+def top_users_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.top_users_by_run(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+
+
+def rule_trend_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.rule_trend_delta(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+
+
+def funnel_run_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.funnel_run_delta(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
