@@ -7,10 +7,11 @@ Arrow-batched pandas UDF; it is the only Python on the per-row path.
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfkc_fold(s: pd.Series) -> pd.Series:
     # NFKC first (width, compatibility forms, composed accents), then case,
     # then collapse every run of Unicode white space to one space.

@@ -89,12 +89,14 @@ def reject_reason(steps=schemas.STEPS) -> Column:
 
 
 def is_valid(steps=schemas.STEPS) -> Column:
-    return (
+    """True for a valid parsed row, never NULL."""
+    return F.coalesce(
         F.col("event_id").isNotNull()
         & F.col("event_time").isNotNull()
         & F.col("event_type").isin(*steps)
         & F.col("user_id").isNotNull()
-        & F.col("session_id").isNotNull()
+        & F.col("session_id").isNotNull(),
+        F.lit(False),
     )
 
 

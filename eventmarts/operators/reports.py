@@ -100,12 +100,13 @@ def user_risk_scores(alerts: DataFrame, keys=("run_id", "event_date")) -> DataFr
     )
 
 
-RISK_ORDER = [F.col("severity_score").desc(), F.col("alert_count").desc(), F.col("total_amount").desc()]
+def risk_order() -> list:
+    return [F.col("severity_score").desc(), F.col("alert_count").desc(), F.col("total_amount").desc()]
 
 
 def rank_risky_users(scores: DataFrame, k: int = 5, keys=("run_id", "event_date")) -> DataFrame:
     """Dense rank by score, alerts and amount (user id is not a key); keep rank <= k."""
-    ranked = top_n_per_run(scores, RISK_ORDER, k, rank_col="risk_rank", rank_fn=F.dense_rank, keys=keys)
+    ranked = top_n_per_run(scores, risk_order(), k, rank_col="risk_rank", rank_fn=F.dense_rank, keys=keys)
     return ranked.withColumn("risk_rank", F.col("risk_rank").cast("long"))
 
 
