@@ -64,28 +64,45 @@ def previous_in_order(
     )
 
 
-def running_count(
+def running_counts(
     df: DataFrame,
     keys,
     order,
-    flag: str,
-    out: str,
+    flags: dict,
     time_col: str = "event_time",
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
 ) -> DataFrame:
-    """Add ``out``: how many rows up to and including this one have ``flag`` true."""
+    """For each ``out: flag`` pair add ``out``: rows up to and including this
+    one (in ``order`` within ``keys``) whose ``flag`` column is true."""
     keys, order = list(keys), list(order)
     cols = df.columns
     seg = "_seg"
     staged = df.withColumn(seg, time_segment(F.col(time_col), segment_seconds))
-    as_int = F.col(flag).cast("long")
     w = Window.partitionBy(*keys, seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.select("*", F.sum(as_int).over(w).alias("_within"))
-    totals = staged.groupBy(*keys, seg).agg(F.sum(as_int).alias("_seg_total"))
+    local = staged.select(
+        "*", *[F.sum(F.col(f).cast("long")).over(w).alias(f"_within_{o}") for o, f in flags.items()]
+    )
+    totals = staged.groupBy(*keys, seg).agg(
+        *[F.sum(F.col(f).cast("long")).alias(f"_total_{o}") for o, f in flags.items()]
+    )
     w_keys = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, seg, F.coalesce(F.sum("_seg_total").over(w_keys), F.lit(0)).alias("_offset")
+        *keys, seg,
+        *[F.coalesce(F.sum(f"_total_{o}").over(w_keys), F.lit(0)).alias(f"_offset_{o}") for o in flags],
     )
     return local.join(offsets, [*keys, seg], "left").select(
-        *cols, (F.col("_offset") + F.col("_within")).alias(out)
+        *cols, *[(F.col(f"_offset_{o}") + F.col(f"_within_{o}")).alias(o) for o in flags]
     )
+
+
+def running_count(
+    df: DataFrame,
+    keys,
+    order,
+    flag: str,
+    out: str,
+    time_col: str = "event_time",
+    segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+) -> DataFrame:
+    """Add ``out``: how many rows up to and including this one have ``flag`` true."""
+    return running_counts(df, keys, order, {out: flag}, time_col, segment_seconds)

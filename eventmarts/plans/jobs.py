@@ -8,7 +8,20 @@ the landed messages, so every job reads the whole input of every run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmarts.operators import clean, fraud, funnel, quality, reports, runs, sessions, shop
+from eventmarts.operators import (
+    approx,
+    clean,
+    clusters,
+    fraud,
+    funnel,
+    model,
+    outcomes,
+    quality,
+    reports,
+    runs,
+    sessions,
+    shop,
+)
 from eventmarts.sources import tables
 
 
@@ -251,3 +264,66 @@ def rule_trend_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_run_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.funnel_run_delta(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+
+
+# Review verdicts ------------------------------------------------------------------
+
+def settled_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.case_outcome_latest(tables.read_case_outcomes(spark, tables_dir))
+
+
+def case_outcome_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewed purchase settled to its latest verdict."""
+    return settled_verdicts(spark, tables_dir)
+
+
+def alert_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.alert_outcome_join(alerts(spark, tables_dir), settled_verdicts(spark, tables_dir))
+
+
+def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = silver(spark, tables_dir)
+    profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
+    return outcomes.rule_backtest(
+        events, settled_verdicts(spark, tables_dir),
+        fraud.fraud_alerts_for_profiles(events, profiles), profiles,
+    )
+
+
+def rapid_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.rapid_gap_threshold_sweep(silver(spark, tables_dir), settled_verdicts(spark, tables_dir))
+
+
+# Approximate aggregates ---------------------------------------------------------------
+
+def approx_funnel_step_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_funnel_step_users(silver(spark, tables_dir))
+
+
+def approx_ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ingest_latency_quantiles(silver(spark, tables_dir))
+
+
+def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_purchase_amount_quantiles(silver(spark, tables_dir))
+
+
+def approx_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_users(silver(spark, tables_dir))
+
+
+# Learned scores and segments --------------------------------------------------------------
+
+def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.fraud_model_scores(silver(spark, tables_dir), settled_verdicts(spark, tables_dir))
+
+
+def fraud_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = silver(spark, tables_dir)
+    settled = settled_verdicts(spark, tables_dir)
+    scores = model.fraud_model_scores(events, settled)
+    return model.fraud_model_evaluation(scores, settled, fraud.fraud_alerts(events))
+
+
+def user_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.user_behavior_clusters(_sessions(spark, tables_dir))
