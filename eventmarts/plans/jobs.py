@@ -327,3 +327,77 @@ def fraud_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.user_behavior_clusters(_sessions(spark, tables_dir))
+
+
+# Builds and incremental maintenance ----------------------------------------------------
+
+def run_build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build clean events and both marts of every run into a fresh folder; report counts."""
+    from eventmarts.plans import builds
+    from eventmarts.session import scratch_folder
+
+    root = scratch_folder(spark, "run-build")
+    return builds.build_runs(spark, tables.read_raw_events(spark, tables_dir), root)
+
+
+def _upserted(spark: SparkSession, tables_dir: str, derived, name: str):
+    from eventmarts.plans import builds
+    from eventmarts.session import scratch_folder
+
+    bronze = tables.read_raw_events(spark, tables_dir)
+    cuts = builds.even_cut_points(bronze)
+    return builds.upsert_batches(spark, bronze, scratch_folder(spark, name), cuts, derived)
+
+
+def silver_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events maintained by merging arrival-time batches; ends equal to a rebuild."""
+    from eventmarts.plans import maintain
+
+    return maintain.read_silver(spark, _upserted(spark, tables_dir, (), "silver-upsert"))
+
+
+def mart_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert mart refreshed batch by batch (funnel mart likewise); ends equal to a rebuild."""
+    from eventmarts import schemas
+    from eventmarts.plans import maintain
+
+    stored = _upserted(spark, tables_dir, ("funnel", "alerts"), "mart-refresh")
+    return maintain.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA)
+
+
+def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed messages rewritten as fewer, larger files per run; rows unchanged."""
+    import os
+
+    from eventmarts import schemas
+    from eventmarts.plans import builds
+    from eventmarts.session import scratch_folder
+
+    out = os.path.join(scratch_folder(spark, "bronze-compact"), "raw_events")
+    builds.compact_bronze(tables.read_raw_events(spark, tables_dir), out)
+    return spark.read.schema(schemas.BRONZE_SCHEMA).parquet(out).select(
+        [f.name for f in schemas.BRONZE_SCHEMA.fields]
+    )
+
+
+def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events encoded as keyed JSON broker records for the events topic."""
+    from eventmarts.streaming import ingest
+
+    return ingest.encode_events(silver(spark, tables_dir))
+
+
+# Streaming jobs, run to completion over the topic table.
+from eventmarts.plans.streams import (  # noqa: E402
+    bronze_stream_ingest,
+    streaming_fraud_alerts,
+    streaming_funnel_counts,
+    streaming_hourly_event_counts,
+    streaming_session_windows,
+    streaming_silver_ingest,
+)
+
+STREAMING_JOBS = (
+    bronze_stream_ingest, streaming_silver_ingest, streaming_hourly_event_counts,
+    streaming_fraud_alerts, streaming_funnel_counts, streaming_session_windows,
+)

@@ -50,7 +50,8 @@ def write_layer(df: DataFrame, root: str, table: str, run_ids=None, partition_co
 def read_layer(spark: SparkSession, root: str, table: str, schema: T.StructType, run_ids=None) -> DataFrame:
     """Read a stored layer with its declared schema (partition columns included)."""
     path = table_root(root, table)
-    if not os.path.exists(path) and "://" not in path:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path):
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).option("basePath", path)
     df = reader.parquet(path)
