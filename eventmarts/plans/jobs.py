@@ -22,11 +22,23 @@ from eventmarts.operators import (
     sessions,
     shop,
 )
+from eventmarts.plans.incremental import materialize
 from eventmarts.sources import tables
 
 
+def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed messages, spread over the cores when the scan is under-split."""
+    return tables.spread_for_cpu_work(tables.read_raw_events(spark, tables_dir))
+
+
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.clean_events(tables.read_raw_events(spark, tables_dir))
+    """Clean events, written once to the checkpoint folder.
+
+    Reports read silver in several branches (purchases, alerts, latest dates),
+    and Spark does not share the parse and dedup between them; a stored silver
+    layer, as a production pipeline keeps, is computed once and read back.
+    """
+    return materialize(clean.clean_events(bronze(spark, tables_dir)))
 
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +59,7 @@ def mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, valid, deduplicated events of every run."""
-    return silver(spark, tables_dir)
+    return clean.clean_events(bronze(spark, tables_dir))
 
 
 def funnel_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,16 +76,16 @@ def fraud_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid landed message with the first reason it failed."""
-    return clean.quarantine(tables.read_raw_events(spark, tables_dir))
+    return clean.quarantine(bronze(spark, tables_dir))
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = tables.read_raw_events(spark, tables_dir)
-    return quality.data_quality_summary(bronze, clean.clean_events(bronze))
+    raw = bronze(spark, tables_dir)
+    return quality.data_quality_summary(raw, clean.clean_events(raw))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_delivery_report(tables.read_raw_events(spark, tables_dir))
+    return quality.duplicate_delivery_report(bronze(spark, tables_dir))
 
 
 def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +101,8 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = tables.read_raw_events(spark, tables_dir)
-    return quality.run_inventory(
-        tables.read_run_registry(spark, tables_dir), bronze, clean.clean_events(bronze)
-    )
+    raw = bronze(spark, tables_dir)
+    return quality.run_inventory(tables.read_run_registry(spark, tables_dir), raw, clean.clean_events(raw))
 
 
 def silver_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +218,8 @@ def search_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sessions -----------------------------------------------------------------------
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.sessionized(silver(spark, tables_dir))
+    """Sessionized clean events, written once for reports that read them in several branches."""
+    return materialize(sessions.sessionized(silver(spark, tables_dir)))
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,16 +348,16 @@ def run_build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventmarts.session import scratch_folder
 
     root = scratch_folder(spark, "run-build")
-    return builds.build_runs(spark, tables.read_raw_events(spark, tables_dir), root)
+    return builds.build_runs(spark, bronze(spark, tables_dir), root)
 
 
 def _upserted(spark: SparkSession, tables_dir: str, derived, name: str):
     from eventmarts.plans import builds
     from eventmarts.session import scratch_folder
 
-    bronze = tables.read_raw_events(spark, tables_dir)
-    cuts = builds.even_cut_points(bronze)
-    return builds.upsert_batches(spark, bronze, scratch_folder(spark, name), cuts, derived)
+    raw = bronze(spark, tables_dir)
+    cuts = builds.even_cut_points(raw)
+    return builds.upsert_batches(spark, raw, scratch_folder(spark, name), cuts, derived)
 
 
 def silver_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
