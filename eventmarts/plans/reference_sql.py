@@ -665,3 +665,106 @@ BY_JOB = {
     "rule_trend_delta": RULE_TREND_DELTA,
     "funnel_run_delta": FUNNEL_RUN_DELTA,
 }
+
+# Review verdicts.
+LATEST_VERDICT_CTE = """
+verdicts AS (
+  SELECT run_id, event_id,
+    arg_max(review_id, (reviewed_at, review_id)) AS review_id,
+    max(reviewed_at) AS reviewed_at,
+    arg_max(outcome, (reviewed_at, review_id)) AS outcome,
+    arg_max(outcome, (reviewed_at, review_id)) IN ('confirmed_fraud', 'chargeback') AS is_fraud,
+    count(*) AS reviews,
+    count(DISTINCT outcome IN ('confirmed_fraud', 'chargeback')) > 1 AS flipped
+  FROM case_outcomes GROUP BY ALL
+)"""
+
+CASE_OUTCOME_LATEST = "WITH " + LATEST_VERDICT_CTE + "\nSELECT * FROM verdicts"
+
+ALERT_OUTCOME_JOIN = "WITH " + _ALERTS + "," + LATEST_VERDICT_CTE + """
+SELECT a.run_id, a.alert_id, a.event_id, a.event_date, a.user_id, a.rule_name, a.severity,
+  v.outcome, v.is_fraud, v.reviewed_at
+FROM alerts a LEFT JOIN verdicts v USING (run_id, event_id)"""
+
+RAPID_GAP_THRESHOLD_SWEEP = "WITH " + history_cte() + "," + LATEST_VERDICT_CTE + """,
+ths AS (SELECT unnest([30, 60, 120, 300, 600, 1800, 3600, 21600])::BIGINT AS threshold_sec),
+hits AS (
+  SELECT t.threshold_sec, h.run_id, h.user_id, v.is_fraud
+  FROM ths t JOIN history h ON h.prev_event_time IS NOT NULL AND h.gap_sec <= t.threshold_sec
+  LEFT JOIN verdicts v USING (run_id, event_id)
+)
+SELECT t.threshold_sec, count(h.run_id) AS alerts,
+  count(DISTINCT h.run_id || '|' || h.user_id) AS alerted_users,
+  count(h.is_fraud) AS labeled, count(*) FILTER (WHERE h.is_fraud) AS fraud,
+  count(*) FILTER (WHERE h.is_fraud)::DOUBLE / nullif(count(h.is_fraud), 0) AS precision
+FROM ths t LEFT JOIN hits h USING (threshold_sec) GROUP BY t.threshold_sec"""
+
+RULE_BACKTEST = (
+    FRAUD_ALERTS_ALL_PROFILES.replace("\nSELECT profile, run_id, sha256", ",\nprofile_alerts AS (SELECT profile, run_id, sha256", 1)
+    .rstrip()
+    + "),\n" + LATEST_VERDICT_CTE.strip() + """,
+labeled AS (
+  SELECT s.run_id, s.event_id, v.is_fraud FROM silver s JOIN verdicts v USING (run_id, event_id)
+  WHERE s.event_type = 'purchase'
+),
+grid AS (
+  SELECT profile, unnest(CASE WHEN country_rule
+    THEN ['multiple_purchase_short_time', 'high_amount_purchase', 'country_changed_purchase', 'any']
+    ELSE ['multiple_purchase_short_time', 'high_amount_purchase', 'any'] END) AS rule_name
+  FROM rule_profiles
+),
+hit AS (
+  SELECT DISTINCT g.profile, g.rule_name, l.run_id, l.event_id, l.is_fraud
+  FROM grid g JOIN profile_alerts a ON a.profile = g.profile AND (g.rule_name = 'any' OR a.rule_name = g.rule_name)
+  JOIN labeled l ON l.run_id = a.run_id AND l.event_id = a.event_id
+),
+total AS (SELECT count(*) FILTER (WHERE is_fraud) AS labeled_fraud FROM labeled)
+SELECT g.profile, g.rule_name, count(h.event_id) AS alerted_labeled,
+  count(*) FILTER (WHERE h.is_fraud) AS true_positives, any_value(t.labeled_fraud) AS labeled_fraud,
+  count(*) FILTER (WHERE h.is_fraud)::DOUBLE / nullif(count(h.event_id), 0) AS precision,
+  count(*) FILTER (WHERE h.is_fraud)::DOUBLE / nullif(any_value(t.labeled_fraud), 0) AS recall
+FROM grid g LEFT JOIN hit h USING (profile, rule_name) CROSS JOIN total t GROUP BY g.profile, g.rule_name"""
+)
+
+# Streams: the topic's records as bronze rows of the run 'stream'.
+_STREAM_BRONZE = """
+raw_events AS (
+  SELECT 'stream' AS run_id, topic, "partition", "offset", "timestamp" AS kafka_timestamp,
+    decode(key) AS message_key, decode(value) AS raw_json
+  FROM topic_records
+)"""
+
+BRONZE_STREAM_INGEST = "WITH " + _STREAM_BRONZE + "\nSELECT * FROM raw_events"
+STREAMING_SILVER_INGEST = "WITH " + _STREAM_BRONZE + "," + SILVER_CTE + "\nSELECT * FROM silver"
+STREAMING_FUNNEL_COUNTS = "WITH " + _STREAM_BRONZE + "," + FUNNEL_CTE + "\nSELECT * FROM funnel"
+STREAMING_HOURLY_EVENT_COUNTS = "WITH " + _STREAM_BRONZE + "," + SILVER_CTE + """
+SELECT run_id, date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour_start, event_type,
+  count(*) AS events, count(DISTINCT user_id) AS users
+FROM silver GROUP BY ALL"""
+STREAMING_SESSION_WINDOWS = "WITH " + _STREAM_BRONZE + "," + SUMMARY_CTE + "\nSELECT * FROM summary"
+
+SILVER_UPSERT_BATCHES = SILVER_BUILD
+BRONZE_COMPACTION = "SELECT * FROM raw_events"
+RUN_BUILD_MANIFEST = "WITH " + FUNNEL_CTE + "," + alerts_cte().split("WITH", 1)[-1].split(SILVER_CTE, 1)[-1].lstrip(",") + """,
+runs AS (SELECT DISTINCT run_id FROM raw_events)
+SELECT r.run_id,
+  (SELECT count(*) FROM silver s WHERE s.run_id = r.run_id) AS clean_rows,
+  (SELECT count(*) FROM funnel f WHERE f.run_id = r.run_id) AS funnel_rows,
+  (SELECT count(*) FROM alerts a WHERE a.run_id = r.run_id) AS alert_rows,
+  (SELECT count(DISTINCT event_date) FROM silver s WHERE s.run_id = r.run_id) AS event_dates
+FROM runs r"""
+
+BY_JOB.update({
+    "case_outcome_latest": CASE_OUTCOME_LATEST,
+    "alert_outcome_join": ALERT_OUTCOME_JOIN,
+    "rapid_gap_threshold_sweep": RAPID_GAP_THRESHOLD_SWEEP,
+    "rule_backtest": RULE_BACKTEST,
+    "bronze_stream_ingest": BRONZE_STREAM_INGEST,
+    "streaming_silver_ingest": STREAMING_SILVER_INGEST,
+    "streaming_funnel_counts": STREAMING_FUNNEL_COUNTS,
+    "streaming_hourly_event_counts": STREAMING_HOURLY_EVENT_COUNTS,
+    "streaming_session_windows": STREAMING_SESSION_WINDOWS,
+    "silver_upsert_batches": SILVER_UPSERT_BATCHES,
+    "bronze_compaction": BRONZE_COMPACTION,
+    "run_build_manifest": RUN_BUILD_MANIFEST,
+})
