@@ -192,3 +192,9 @@ def silver_row_counts(events: DataFrame) -> DataFrame:
 
 def as_date(value) -> Column:
     return F.lit(value).cast("date")
+
+
+def preview_layer(df: DataFrame, order_by=(), n: int = 20) -> DataFrame:
+    """First ``n`` rows of a layer in the given order (unordered when none)."""
+    out = df.orderBy(*order_by) if order_by else df
+    return out.limit(n)
