@@ -183,6 +183,13 @@ def bronze_tail(bronze: DataFrame, n: int = 20) -> DataFrame:
     return top_n_per_run(bronze, order, n).select([f.name for f in schemas.BRONZE_SCHEMA.fields])
 
 
+def silver_preview(events: DataFrame, n: int = 20) -> DataFrame:
+    """First ``n`` clean events of each run by event time, with the run's row count."""
+    counts = events.groupBy("run_id").agg(F.count(F.lit(1)).alias("run_clean_rows"))
+    first = top_n_per_run(events, [F.col("event_time"), F.col("event_id")], n)
+    return first.join(counts, "run_id").orderBy("run_id", "event_time", "event_id")
+
+
 def silver_row_counts(events: DataFrame) -> DataFrame:
     """Clean rows per run and date, with the run total beside each."""
     per_day = events.groupBy("run_id", "event_date").agg(F.count(F.lit(1)).alias("clean_rows"))

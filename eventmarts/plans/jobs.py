@@ -109,6 +109,11 @@ def silver_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.silver_row_counts(silver(spark, tables_dir))
 
 
+def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first clean events of each run in time order, with the run's row count."""
+    return reports.silver_preview(silver(spark, tables_dir))
+
+
 def bronze_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bronze_tail(tables.read_raw_events(spark, tables_dir))
 

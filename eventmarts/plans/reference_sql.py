@@ -754,7 +754,12 @@ SELECT r.run_id,
   (SELECT count(DISTINCT event_date) FROM silver s WHERE s.run_id = r.run_id) AS event_dates
 FROM runs r"""
 
+SILVER_PREVIEW = "WITH " + SILVER_CTE + """
+SELECT *, count(*) OVER (PARTITION BY run_id) AS run_clean_rows FROM silver
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_time, event_id) <= 20"""
+
 BY_JOB.update({
+    "silver_preview": SILVER_PREVIEW,
     "case_outcome_latest": CASE_OUTCOME_LATEST,
     "alert_outcome_join": ALERT_OUTCOME_JOIN,
     "rapid_gap_threshold_sweep": RAPID_GAP_THRESHOLD_SWEEP,
