@@ -152,8 +152,10 @@ def test_compaction_keeps_every_row(spark, odd):
     raw = tables.read_raw_events(spark, odd)
     out = os.path.join(tempfile.mkdtemp(prefix="compact-test-"), "bronze")
     builds.compact_bronze(raw, out, target_file_bytes=256 * 1024)
-    back = spark.read.schema(schemas.BRONZE_SCHEMA).parquet(out)
+    back = spark.read.schema(schemas.BRONZE_SCHEMA).parquet(out).select(raw.columns)
     assert spark_rows(back) == spark_rows(raw)
+    per_run = {r.run_id: r["count"] for r in back.groupBy("run_id").count().collect()}
+    assert per_run == {r.run_id: r["count"] for r in raw.groupBy("run_id").count().collect()}
 
 
 def test_encoded_events_parse_back_unchanged(spark, odd):
