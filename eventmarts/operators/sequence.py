@@ -5,6 +5,9 @@ account can send a large share of all events, so these helpers split each
 key's history into time segments (the UTC hour by default), run the window
 per (key, segment) and stitch the segments together through a small table of
 per-segment summaries. The result equals the plain window over the key.
+
+Each helper reads its input twice (rows and segment summaries), so pass a
+stored or checkpointed DataFrame when the input is expensive to compute.
 """
 
 from pyspark.sql import Column, DataFrame, Window
