@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmarts import schemas
 from eventmarts.functions.rates import pct_divide_first, pct_multiply_first
-from eventmarts.functions.text import normalize_term
+from eventmarts.functions.text import with_terms
 from eventmarts.functions.time import seconds_between, utc_date
 from eventmarts.operators.sequence import previous_in_order, running_count
 
@@ -180,10 +180,11 @@ def cart_abandonment_daily(sessions: DataFrame) -> DataFrame:
 
 def search_term_conversion(sessions: DataFrame) -> DataFrame:
     """Per normalized term: sessions that searched it and those that bought after."""
+    searches = sessions.where(
+        (F.col("event_type") == "search") & F.col("search_query").isNotNull()
+    ).select(*SESSION_KEYS, "search_query", _pos().alias("_p"))
     searched = (
-        sessions.where((F.col("event_type") == "search") & F.col("search_query").isNotNull())
-        .select(*SESSION_KEYS, normalize_term(F.col("search_query")).alias("term"), _pos().alias("_p"))
-        .where(F.col("term").isNotNull())
+        with_terms(searches)
         .groupBy(*SESSION_KEYS, "term")
         .agg(F.min("_p").alias("first_search"))
     )

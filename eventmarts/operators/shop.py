@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmarts.functions.text import normalize_term
+from eventmarts.functions.text import with_terms
 from eventmarts.functions.time import seconds_between
 from eventmarts.operators.fraud import purchase_history
 from eventmarts.operators.reports import top_n_per_run
@@ -168,11 +168,10 @@ def purchase_gap_distribution(events: DataFrame) -> DataFrame:
 
 
 def search_query_terms(events: DataFrame, k: int = 20) -> DataFrame:
-    terms = (
-        events.where(_is("search") & F.col("search_query").isNotNull())
-        .select(*DAY, "user_id", normalize_term(F.col("search_query")).alias("term"))
-        .where(F.col("term").isNotNull())
+    searches = events.where(_is("search") & F.col("search_query").isNotNull()).select(
+        *DAY, "user_id", "search_query"
     )
+    terms = with_terms(searches)
     per_term = terms.groupBy(*DAY, "term").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("searchers")
     )

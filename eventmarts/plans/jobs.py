@@ -31,22 +31,24 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.spread_for_cpu_work(tables.read_raw_events(spark, tables_dir))
 
 
-def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean events, written once to the checkpoint folder.
+def silver(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+    """Clean events; with ``shared``, written once to the checkpoint folder.
 
-    Reports read silver in several branches (purchases, alerts, latest dates),
-    and Spark does not share the parse and dedup between them; a stored silver
-    layer, as a production pipeline keeps, is computed once and read back.
+    Most reports read silver in several branches (purchases, alerts, latest
+    dates), and Spark does not share the parse and dedup between them; a
+    stored silver layer, as a production pipeline keeps, is computed once and
+    read back. Jobs that read silver in a single pass keep it lazy.
     """
-    return materialize(clean.clean_events(bronze(spark, tables_dir)))
+    events = clean.clean_events(bronze(spark, tables_dir))
+    return materialize(events) if shared else events
 
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.fraud_alerts(silver(spark, tables_dir))
 
 
-def funnel_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return funnel.funnel_mart(silver(spark, tables_dir))
+def funnel_mart(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+    return funnel.funnel_mart(silver(spark, tables_dir, shared))
 
 
 def mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct users per step and conversion from the step before."""
-    return funnel_mart(spark, tables_dir)
+    return funnel_mart(spark, tables_dir, shared=False)
 
 
 def fraud_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_event_report(silver(spark, tables_dir))
+    return quality.late_event_report(silver(spark, tables_dir, shared=False))
 
 
 def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,14 +166,14 @@ def user_risk_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Funnel variants ----------------------------------------------------------------
 
 def funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return funnel.funnel_mart(silver(spark, tables_dir), group=("run_id", "event_date", "country"))
+    return funnel.funnel_mart(silver(spark, tables_dir, shared=False), group=("run_id", "event_date", "country"))
 
 
 def funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventmarts.functions.time import week_start
     from pyspark.sql import functions as F
 
-    events = silver(spark, tables_dir).withColumn("week_start", week_start(F.col("event_date")))
+    events = silver(spark, tables_dir, shared=False).withColumn("week_start", week_start(F.col("event_date")))
     return funnel.funnel_mart(events, group=("run_id", "week_start"))
 
 
@@ -193,7 +195,7 @@ def user_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Shop analytics -------------------------------------------------------------------
 
 def daily_shop_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shop.daily_shop_kpis(silver(spark, tables_dir))
+    return shop.daily_shop_kpis(silver(spark, tables_dir, shared=False))
 
 
 def daily_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +203,11 @@ def daily_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shop.top_products_daily(silver(spark, tables_dir))
+    return shop.top_products_daily(silver(spark, tables_dir, shared=False))
 
 
 def country_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shop.country_mix_daily(silver(spark, tables_dir))
+    return shop.country_mix_daily(silver(spark, tables_dir, shared=False))
 
 
 def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,15 +315,15 @@ def rapid_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame
 # Approximate aggregates ---------------------------------------------------------------
 
 def approx_funnel_step_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_funnel_step_users(silver(spark, tables_dir))
+    return approx.approx_funnel_step_users(silver(spark, tables_dir, shared=False))
 
 
 def approx_ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_ingest_latency_quantiles(silver(spark, tables_dir))
+    return approx.approx_ingest_latency_quantiles(silver(spark, tables_dir, shared=False))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_purchase_amount_quantiles(silver(spark, tables_dir))
+    return approx.approx_purchase_amount_quantiles(silver(spark, tables_dir, shared=False))
 
 
 def approx_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +402,7 @@ def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events encoded as keyed JSON broker records for the events topic."""
     from eventmarts.streaming import ingest
 
-    return ingest.encode_events(silver(spark, tables_dir))
+    return ingest.encode_events(silver(spark, tables_dir, shared=False))
 
 
 # Streaming jobs, run to completion over the topic table.
