@@ -100,7 +100,7 @@ def is_valid(steps=schemas.STEPS) -> Column:
     )
 
 
-def valid_events(parsed: DataFrame, steps=schemas.STEPS) -> DataFrame:
+def filter_valid_events(parsed: DataFrame, steps=schemas.STEPS) -> DataFrame:
     """Valid parsed rows, with silver column names and ``event_date``."""
     return parsed.where(is_valid(steps)).select(
         "run_id", *PAYLOAD_FIELDS,
@@ -139,7 +139,7 @@ def dedup_latest(valid: DataFrame, keys=("run_id", "event_id")) -> DataFrame:
 
 def clean_events(bronze: DataFrame, steps=schemas.STEPS) -> DataFrame:
     """Silver rows of every run present in ``bronze``: parse, validate, dedup."""
-    return dedup_latest(valid_events(parse_events(bronze), steps))
+    return dedup_latest(filter_valid_events(parse_events(bronze), steps))
 
 
 def quarantine(bronze: DataFrame, steps=schemas.STEPS) -> DataFrame:

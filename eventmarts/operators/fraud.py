@@ -179,3 +179,20 @@ def profiles_from_table(profiles_df: DataFrame, max_profiles: int = 1000) -> lis
         )
         for r in sorted(rows, key=lambda r: r["profile"])
     ]
+
+
+def rapid_purchase_alerts(history: DataFrame, max_gap_sec: int = 300, high_gap_sec: int = 120,
+                          detected_at: Column = None) -> DataFrame:
+    """Alerts of the rapid repeat purchase rule alone."""
+    return alerts_from_hits(rule_hits(history, [rapid_purchase_rule(max_gap_sec, high_gap_sec)]), detected_at)
+
+
+def high_amount_alerts(history: DataFrame, threshold: float = 480.0, high_threshold: float = 480.0,
+                       detected_at: Column = None) -> DataFrame:
+    """Alerts of the high-amount rule alone."""
+    return alerts_from_hits(rule_hits(history, [high_amount_rule(threshold, high_threshold)]), detected_at)
+
+
+def country_change_alerts(history: DataFrame, detected_at: Column = None) -> DataFrame:
+    """Alerts of the country-change rule alone."""
+    return alerts_from_hits(rule_hits(history, [country_change_rule()]), detected_at)

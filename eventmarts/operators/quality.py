@@ -35,7 +35,7 @@ def data_quality_summary(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Events with more than one valid copy in a run, and the copy that wins."""
-    valid = clean.valid_events(clean.parse_events(bronze))
+    valid = clean.filter_valid_events(clean.parse_events(bronze))
     return (
         valid.groupBy("run_id", "event_id")
         .agg(

@@ -17,7 +17,7 @@ from eventmarts.operators.fraud import purchase_history, purchases
 from eventmarts.operators.funnel import step_order
 
 
-def latest_date_per_run(df: DataFrame, anchor: DataFrame = None, as_of=None, date_col="event_date") -> DataFrame:
+def latest_partition(df: DataFrame, anchor: DataFrame = None, as_of=None, date_col="event_date") -> DataFrame:
     """Rows of ``df`` on each run's chosen date.
 
     The date is ``as_of`` when given, else the run's latest ``date_col`` in
@@ -45,7 +45,7 @@ def top_n_per_run(df: DataFrame, order, n: int, rank_col: str = None, rank_fn=F.
 # Funnel ----------------------------------------------------------------------
 
 def latest_funnel_report(funnel: DataFrame, as_of=None) -> DataFrame:
-    rows = latest_date_per_run(funnel, as_of=as_of)
+    rows = latest_partition(funnel, as_of=as_of)
     return rows.orderBy("run_id", step_order(F.col("step_name")), "step_name").select(
         [f.name for f in schemas.FUNNEL_SCHEMA.fields]
     )
@@ -76,7 +76,7 @@ def rule_summary(alerts: DataFrame, keys=("run_id", "event_date"), with_amount:
 
 
 def latest_rule_summary(alerts: DataFrame, as_of=None, with_amount: bool = True) -> DataFrame:
-    latest = latest_date_per_run(alerts, as_of=as_of)
+    latest = latest_partition(alerts, as_of=as_of)
     return rule_summary(latest, with_amount=with_amount).orderBy(
         "run_id", F.col("alert_count").desc(), "rule_name"
     )
@@ -111,7 +111,7 @@ def rank_risky_users(scores: DataFrame, k: int = 5, keys=("run_id", "event_date"
 
 
 def latest_top_suspicious_users(alerts: DataFrame, k: int = 5, as_of=None) -> DataFrame:
-    scores = user_risk_scores(latest_date_per_run(alerts, as_of=as_of))
+    scores = user_risk_scores(latest_partition(alerts, as_of=as_of))
     return rank_risky_users(scores, k).select(
         "run_id", "event_date", "risk_rank", "user_id", "alert_count", "rule_diversity",
         "severity_score", "total_amount",
@@ -130,7 +130,7 @@ def alert_mart_preview(alerts: DataFrame, n: int = 50) -> DataFrame:
 def alert_coverage(events: DataFrame, alerts: DataFrame, as_of=None) -> DataFrame:
     """Purchases and alerts of each run's latest purchase day, with two rates."""
     bought = purchases(events)
-    day = latest_date_per_run(bought, as_of=as_of)
+    day = latest_partition(bought, as_of=as_of)
     purchase_side = day.groupBy("run_id", "event_date").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         F.count_distinct("user_id").alias("purchase_users"),
@@ -164,7 +164,7 @@ def country_change_trace(events: DataFrame, limit: int = 20, as_of=None) -> Data
     """
     history = purchase_history(events)
     bought = purchases(events)
-    day = latest_date_per_run(history, anchor=bought, as_of=as_of)
+    day = latest_partition(history, anchor=bought, as_of=as_of)
     changed = day.where(
         F.col("prev_country").isNotNull() & F.col("country").isNotNull()
         & (F.col("prev_country") != F.col("country"))

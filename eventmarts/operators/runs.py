@@ -46,13 +46,13 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def tag_runs(mart: DataFrame, mapping: DataFrame) -> DataFrame:
+def union_runs(mart: DataFrame, mapping: DataFrame) -> DataFrame:
     """Mart rows of mapped runs with their snapshot date (runs without rows add none)."""
     return mart.join(mapping, "run_id")
 
 
 def funnel_trend(funnel: DataFrame, mapping: DataFrame) -> DataFrame:
-    tagged = tag_runs(funnel, mapping)
+    tagged = union_runs(funnel, mapping)
     return tagged.select(
         "run_id", "snapshot_date", "event_date", "step_name", "user_count",
         "prev_step_user_count", "conversion_rate_from_prev",
@@ -60,7 +60,7 @@ def funnel_trend(funnel: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def rule_trend(alerts: DataFrame, mapping: DataFrame) -> DataFrame:
-    summary = rule_summary(tag_runs(alerts, mapping), keys=("run_id", "snapshot_date", "event_date"))
+    summary = rule_summary(union_runs(alerts, mapping), keys=("run_id", "snapshot_date", "event_date"))
     return summary.select(
         "run_id", "snapshot_date", "event_date", "rule_name", "alert_count", "purchase_events",
         "users", "total_amount",
@@ -69,7 +69,7 @@ def rule_trend(alerts: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def top_users_by_run(alerts: DataFrame, mapping: DataFrame, k: int = 5) -> DataFrame:
     """Daily user scores ranked within the whole run; a user may appear per date."""
-    scores = user_risk_scores(tag_runs(alerts, mapping), keys=("run_id", "snapshot_date", "event_date"))
+    scores = user_risk_scores(union_runs(alerts, mapping), keys=("run_id", "snapshot_date", "event_date"))
     ranked = rank_risky_users(scores, k, keys=("run_id",))
     return ranked.select(
         "run_id", "snapshot_date", "event_date", "risk_rank", "user_id", "alert_count",

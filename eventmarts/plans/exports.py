@@ -10,7 +10,7 @@ import os
 from pyspark.sql import SparkSession
 
 from eventmarts.plans import jobs
-from eventmarts.sources.layers import write_csv
+from eventmarts.sources.layers import export_csv
 
 EXPORTS = {
     "run_snapshot_mapping": jobs.run_snapshot_mapping,
@@ -29,6 +29,6 @@ def export_dashboard_inputs(spark: SparkSession, tables_dir: str, out_dir: str)
     written = {}
     for name, job in EXPORTS.items():
         path = os.path.join(out_dir, f"{name}.csv")
-        write_csv(job(spark, tables_dir), path, single_file=True)
+        export_csv(job(spark, tables_dir), path, single_file=True)
         written[name] = path
     return written

@@ -3,7 +3,7 @@
 The topic table is read as a file stream of broker records and processed
 with an available-now trigger into fresh folders under the shared checkpoint
 folder; the job returns the resulting table. The same functions serve a live
-Kafka source through ``streaming.ingest.read_kafka_stream``.
+Kafka source through ``streaming.ingest.read_event_stream``.
 """
 
 import os

@@ -71,7 +71,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Comma-separated CSV with a header, rows in the DataFrame's order.
 
     ``single_file`` funnels all rows through one task; use it only for

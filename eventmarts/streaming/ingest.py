@@ -1,6 +1,6 @@
 """Broker record streams and the bronze landing sink.
 
-The production source is Kafka (``read_kafka_stream``). Where no broker is
+The production source is Kafka (``read_event_stream``). Where no broker is
 reachable, a folder of Parquet files with the broker's record schema is read
 as a file stream instead (``read_record_files``); everything downstream is
 the same streaming DataFrame.
@@ -26,7 +26,7 @@ def kafka_source_options(servers: str, topic: str = schemas.DEFAULT_TOPIC,
     }
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str = schemas.DEFAULT_TOPIC,
+def read_event_stream(spark: SparkSession, servers: str, topic: str = schemas.DEFAULT_TOPIC,
                       starting_offsets: str = "latest", fail_on_data_loss: bool = False) -> DataFrame:
     """Subscribe to one topic (needs the spark-sql-kafka connector on the classpath)."""
     reader = spark.readStream.format("kafka")
