@@ -23,6 +23,14 @@ from eventmarts.operators import (
     shop,
 )
 from eventmarts.plans.incremental import materialize
+from eventmarts.plans.streams import (
+    bronze_stream_ingest,
+    streaming_fraud_alerts,
+    streaming_funnel_counts,
+    streaming_hourly_event_counts,
+    streaming_session_windows,
+    streaming_silver_ingest,
+)
 from eventmarts.sources import tables
 
 
@@ -406,15 +414,6 @@ def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streaming jobs, run to completion over the topic table.
-from eventmarts.plans.streams import (  # noqa: E402
-    bronze_stream_ingest,
-    streaming_fraud_alerts,
-    streaming_funnel_counts,
-    streaming_hourly_event_counts,
-    streaming_session_windows,
-    streaming_silver_ingest,
-)
-
 STREAMING_JOBS = (
     bronze_stream_ingest, streaming_silver_ingest, streaming_hourly_event_counts,
     streaming_fraud_alerts, streaming_funnel_counts, streaming_session_windows,
