@@ -109,20 +109,29 @@ def fraud_model_scores(events: DataFrame, settled: DataFrame) -> DataFrame:
     )
 
 
-def auc_by_group(scored: DataFrame, group: str = "run_id", score: str = "fraud_score", label: str = "is_fraud") -> DataFrame:
-    """ROC AUC per group by the rank-sum formula, ties sharing their mean rank."""
-    w = Window.partitionBy(group).orderBy(score)
-    tie = Window.partitionBy(group, score)
-    ranked = scored.select(
-        group, label,
-        (F.rank().over(w) + (F.count(F.lit(1)).over(tie) - 1) / 2.0).alias("_r"),
-    )
-    agg = ranked.groupBy(group).agg(
-        F.sum(F.when(F.col(label), F.col("_r"))).alias("_rs"),
+def auc_by_group(scored: DataFrame, group: str = "run_id", score: str = "fraud_score",
+                 label: str = "is_fraud", bins: int = 100_000) -> DataFrame:
+    """ROC AUC per group from score bins.
+
+    Scores in [0, 1] are cut into ``bins`` equal bins and counted per group,
+    bin and label, an aggregate reduced map-side; a window over each group's
+    non-empty bins then sums, for every positive, the negatives below it plus
+    half of those in its own bin. Scores closer than one bin count as ties.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("long")
+    counts = scored.groupBy(group, b.alias("_bin")).agg(
         F.count(F.when(F.col(label), 1)).alias("_pos"),
         F.count(F.when(~F.col(label), 1)).alias("_neg"),
     )
-    auc = (F.col("_rs") - F.col("_pos") * (F.col("_pos") + 1) / 2.0) / (F.col("_pos") * F.col("_neg"))
+    below = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = counts.select(
+        group, "_pos", "_neg",
+        (F.col("_pos") * (F.coalesce(F.sum("_neg").over(below), F.lit(0)) + F.col("_neg") / 2.0)).alias("_won"),
+    )
+    agg = pairs.groupBy(group).agg(
+        F.sum("_won").alias("_won"), F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")
+    )
+    auc = F.col("_won") / (F.col("_pos") * F.col("_neg"))
     return agg.select(group, F.when((F.col("_pos") > 0) & (F.col("_neg") > 0), auc).alias("auc"))
 
 

@@ -136,3 +136,20 @@ def test_fraud_score_held_out_auc(spark, request):
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
     purchases = _silver(spark, d).where(F.col("event_type") == "purchase").count()
     assert scores.count() == purchases
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up scores: frauds drawn higher on average, plus one exact tie.
+    rows = [("g", rng.random() * (0.6 if f else 1.0) + (0.4 if f else 0.0), f)
+            for f in (rng.random() < 0.3 for _ in range(2000))]
+    rows += [("g", 0.5, True), ("g", 0.5, False), ("h", 0.2, True)]
+    df = spark.createDataFrame(rows, "run_id string, fraud_score double, is_fraud boolean")
+    got = {r.run_id: r.auc for r in model.auc_by_group(df).collect()}
+    pos = [s for g, s, f in rows if f and g == "g"]
+    neg = [s for g, s, f in rows if not f and g == "g"]
+    exact = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert abs(got["g"] - exact) < 1e-4
+    assert got["h"] is None
