@@ -6,8 +6,13 @@ Each function takes a session and the folder that holds the Parquet tables
 the landed messages, so every job reads the whole input of every run.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventmarts import schemas
+from eventmarts.functions.time import week_start
 from eventmarts.operators import (
     approx,
     clean,
@@ -22,6 +27,7 @@ from eventmarts.operators import (
     sessions,
     shop,
 )
+from eventmarts.plans import builds, maintain
 from eventmarts.plans.incremental import materialize
 from eventmarts.plans.streams import (
     bronze_stream_ingest,
@@ -31,7 +37,9 @@ from eventmarts.plans.streams import (
     streaming_session_windows,
     streaming_silver_ingest,
 )
+from eventmarts.session import scratch_folder
 from eventmarts.sources import tables
+from eventmarts.streaming import ingest
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,10 +186,10 @@ def funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventmarts.functions.time import week_start
-    from pyspark.sql import functions as F
-
-    events = silver(spark, tables_dir, shared=False).withColumn("week_start", week_start(F.col("event_date")))
+    """Funnel per run and Monday-started week, each user counted once per week and step."""
+    events = silver(spark, tables_dir, shared=False).withColumn(
+        "week_start", week_start(F.col("event_date"))
+    )
     return funnel.funnel_mart(events, group=("run_id", "week_start"))
 
 
@@ -359,17 +367,12 @@ def user_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build clean events and both marts of every run into a fresh folder; report counts."""
-    from eventmarts.plans import builds
-    from eventmarts.session import scratch_folder
-
     root = scratch_folder(spark, "run-build")
     return builds.build_runs(spark, bronze(spark, tables_dir), root)
 
 
 def _upserted(spark: SparkSession, tables_dir: str, derived, name: str):
-    from eventmarts.plans import builds
-    from eventmarts.session import scratch_folder
-
+    """Landed messages merged in four arrival-time batches into a fresh folder."""
     raw = bronze(spark, tables_dir)
     cuts = builds.even_cut_points(raw)
     return builds.upsert_batches(spark, raw, scratch_folder(spark, name), cuts, derived)
@@ -377,28 +380,17 @@ def _upserted(spark: SparkSession, tables_dir: str, derived, name: str):
 
 def silver_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events maintained by merging arrival-time batches; ends equal to a rebuild."""
-    from eventmarts.plans import maintain
-
     return maintain.read_silver(spark, _upserted(spark, tables_dir, (), "silver-upsert"))
 
 
 def mart_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert mart refreshed batch by batch (funnel mart likewise); ends equal to a rebuild."""
-    from eventmarts import schemas
-    from eventmarts.plans import maintain
-
     stored = _upserted(spark, tables_dir, ("funnel", "alerts"), "mart-refresh")
     return maintain.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA)
 
 
 def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed messages rewritten as fewer, larger files per run; rows unchanged."""
-    import os
-
-    from eventmarts import schemas
-    from eventmarts.plans import builds
-    from eventmarts.session import scratch_folder
-
     out = os.path.join(scratch_folder(spark, "bronze-compact"), "raw_events")
     builds.compact_bronze(tables.read_raw_events(spark, tables_dir), out)
     return spark.read.schema(schemas.BRONZE_SCHEMA).parquet(out).select(
@@ -408,8 +400,6 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events encoded as keyed JSON broker records for the events topic."""
-    from eventmarts.streaming import ingest
-
     return ingest.encode_events(silver(spark, tables_dir, shared=False))
 
 
