@@ -98,32 +98,39 @@ def validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed, distinct, invalid, valid, clean and duplicate messages per run and arrival day."""
     raw = bronze(spark, tables_dir)
     return quality.data_quality_summary(raw, clean.clean_events(raw))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with more than one valid copy in a run: copies, offsets, payload versions, winner."""
     return quality.duplicate_delivery_report(bronze(spark, tables_dir))
 
 
 def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing offset ranges between landed messages, per run and topic partition."""
     return quality.offset_gap_audit(tables.read_raw_events(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events that arrived after their event day closed, per run and date, with the worst delay."""
     return quality.late_event_report(silver(spark, tables_dir, shared=False))
 
 
 def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic partition and how much the busiest key dominates it, per run."""
     return quality.partition_skew_report(tables.read_raw_events(spark, tables_dir))
 
 
 def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run in the registry or the landed messages, with what it landed and cleaned."""
     raw = bronze(spark, tables_dir)
     return quality.run_inventory(tables.read_run_registry(spark, tables_dir), raw, clean.clean_events(raw))
 
 
 def silver_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per run and date, with the run's total beside each."""
     return reports.silver_row_counts(silver(spark, tables_dir))
 
 
@@ -133,55 +140,67 @@ def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest landed messages of each run, to check that ingest is flowing."""
     return reports.bronze_tail(tables.read_raw_events(spark, tables_dir))
 
 
 # Single-run reports -----------------------------------------------------------
 
 def latest_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's funnel rows on its latest funnel date, in step order."""
     return reports.latest_funnel_report(funnel_mart(spark, tables_dir))
 
 
 def funnel_mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first funnel rows of each run by date and step name, with the run's row count."""
     return reports.funnel_mart_preview(funnel_mart(spark, tables_dir))
 
 
 def alert_mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first alerts of each run in time order, with the run's alert count."""
     return reports.alert_mart_preview(alerts(spark, tables_dir))
 
 
 def latest_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and rule on the latest alert date: alerts, purchases, users and amount."""
     return reports.latest_rule_summary(alerts(spark, tables_dir))
 
 
 def latest_rule_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and rule on the latest alert date: alerts, purchases and users."""
     return reports.latest_rule_volume(alerts(spark, tables_dir))
 
 
 def user_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, date and alerted user: alerts, rule variety, severity score and alerted amount."""
     return reports.user_risk_scores(alerts(spark, tables_dir))
 
 
 def latest_top_suspicious_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerted users of each run's latest alert date, dense-ranked, top five ranks."""
     return reports.latest_top_suspicious_users(alerts(spark, tables_dir))
 
 
 def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts against purchases on each run's latest purchase date, as two rates."""
     events = silver(spark, tables_dir)
     return reports.alert_coverage(events, fraud.fraud_alerts(events))
 
 
 def country_change_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-day purchases whose country differs from the user's previous purchase."""
     return reports.country_change_trace(silver(spark, tables_dir))
 
 
 def user_risk_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling alert and severity sums of each alerted user per run."""
     return shop.user_risk_rolling_7d(reports.user_risk_scores(alerts(spark, tables_dir)))
 
 
 # Funnel variants ----------------------------------------------------------------
 
 def funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily funnel of every run split by the country sent with each event."""
     return funnel.funnel_mart(silver(spark, tables_dir, shared=False), group=("run_id", "event_date", "country"))
 
 
@@ -196,45 +215,55 @@ def funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fraud variants -------------------------------------------------------------------
 
 def fraud_alerts_all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud rules run once per stored rule profile, tagged with the profile."""
     profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
     return fraud.fraud_alerts_for_profiles(silver(spark, tables_dir), profiles)
 
 
 def purchase_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long users wait between consecutive purchases, bucketed per run."""
     return shop.purchase_gap_distribution(silver(spark, tables_dir))
 
 
 def user_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and buying user: purchases, countries bought from and country changes."""
     return shop.user_country_history(silver(spark, tables_dir))
 
 
 # Shop analytics -------------------------------------------------------------------
 
 def daily_shop_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, active users, purchases, buyers, revenue and order value per run and day."""
     return shop.daily_shop_kpis(silver(spark, tables_dir, shared=False))
 
 
 def daily_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, new, returning and buying users per run and day."""
     return shop.daily_user_activity(silver(spark, tables_dir))
 
 
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products per run and day by distinct buyers, with viewers and revenue."""
     return shop.top_products_daily(silver(spark, tables_dir, shared=False))
 
 
 def country_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per run, day and purchase country, with shares."""
     return shop.country_mix_daily(silver(spark, tables_dir, shared=False))
 
 
 def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most active users of each run by clean events, to spot bots and hot keys."""
     return shop.top_active_users(silver(spark, tables_dir))
 
 
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time and events from each buyer's first activity to the first purchase."""
     return shop.time_to_first_purchase(silver(spark, tables_dir))
 
 
 def search_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top normalized search terms per run and day."""
     return shop.search_query_terms(silver(spark, tables_dir))
 
 
@@ -246,57 +275,70 @@ def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean event with its derived 30-minute inactivity session."""
     return sessions.sessionize_events(silver(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per derived session: span, counts by step, amount, conversion."""
     return sessions.session_summary(_sessions(spark, tables_dir))
 
 
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions reaching view, then search, then cart, then purchase, per start date."""
     return sessions.session_funnel(_sessions(spark, tables_dir))
 
 
 def session_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of derived sessions that purchase, with their length, per run and day."""
     return sessions.session_conversion_daily(sessions.session_summary(_sessions(spark, tables_dir)))
 
 
 def step_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between event types inside derived sessions, with starts and ends."""
     return sessions.step_transition_matrix(_sessions(spark, tables_dir))
 
 
 def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cart sessions without a purchase after the last cart, per day."""
     return sessions.cart_abandonment_daily(_sessions(spark, tables_dir))
 
 
 def search_term_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalized term: sessions that searched it and those that bought after."""
     return sessions.search_term_conversion(_sessions(spark, tables_dir))
 
 
 # Across runs ---------------------------------------------------------------------
 
 def run_snapshot_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive snapshot dates of the allowed runs; fails when none qualifies."""
     return runs.require_rows(mapping(spark, tables_dir), "allowed run to report")
 
 
 def funnel_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel marts of all mapped runs with snapshot dates, in dashboard order."""
     trend = runs.funnel_trend(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
     return runs.require_rows(trend, "funnel rows in the mapped runs")
 
 
 def rule_summary_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-rule alert summaries of all mapped runs and dates, in dashboard order."""
     return runs.rule_trend(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
 
 
 def top_users_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mapped run's top suspicious users ranked across the run."""
     return runs.top_users_by_run(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
 
 
 def rule_trend_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in each rule's alert count from one mapped run to the next."""
     return runs.rule_trend_delta(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
 
 
 def funnel_run_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in each step's average daily conversion from one mapped run to the next."""
     return runs.funnel_run_delta(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
 
 
@@ -312,10 +354,12 @@ def case_outcome_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert with its purchase's settled review verdict, if any."""
     return outcomes.alert_outcome_join(alerts(spark, tables_dir), settled_verdicts(spark, tables_dir))
 
 
 def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each rule profile's rules against settled verdicts."""
     events = silver(spark, tables_dir)
     profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
     return outcomes.rule_backtest(
@@ -325,34 +369,41 @@ def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rapid_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and review precision of the rapid rule at candidate thresholds."""
     return outcomes.rapid_gap_threshold_sweep(silver(spark, tables_dir), settled_verdicts(spark, tables_dir))
 
 
 # Approximate aggregates ---------------------------------------------------------------
 
 def approx_funnel_step_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily funnel user counts estimated with HyperLogLog++, with exact event counts."""
     return approx.approx_funnel_step_users(silver(spark, tables_dir, shared=False))
 
 
 def approx_ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival-delay quantiles per run and event date."""
     return approx.approx_ingest_latency_quantiles(silver(spark, tables_dir, shared=False))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate purchase amount quantiles per run and day."""
     return approx.approx_purchase_amount_quantiles(silver(spark, tables_dir, shared=False))
 
 
 def approx_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users producing at least one percent of their run's clean events."""
     return approx.approx_heavy_users(silver(spark, tables_dir))
 
 
 # Learned scores and segments --------------------------------------------------------------
 
 def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned fraud score for every clean purchase, trained on settled verdicts."""
     return model.fraud_model_scores(silver(spark, tables_dir), settled_verdicts(spark, tables_dir))
 
 
 def fraud_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned score's AUC, precision and recall per run, beside the default rules'."""
     events = silver(spark, tables_dir)
     settled = settled_verdicts(spark, tables_dir)
     scores = model.fraud_model_scores(events, settled)
@@ -360,6 +411,7 @@ def fraud_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segments of each run's users by k-means over activity features."""
     return clusters.user_behavior_clusters(_sessions(spark, tables_dir))
 
 

@@ -45,25 +45,30 @@ def _maintained(spark, tables_dir, run_id, derived, name):
 
 
 def streaming_silver_ingest(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STREAM_RUN_ID) -> DataFrame:
+    """Clean events of the topic kept current by a stream, late and redelivered records included."""
     stored = _maintained(spark, tables_dir, run_id, (), "stream-silver")
     return maintain.read_silver(spark, stored)
 
 
 def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STREAM_RUN_ID) -> DataFrame:
+    """Hourly event and user counts per event type, kept current by a stream."""
     stored = _maintained(spark, tables_dir, run_id, ("hourly",), "stream-hourly")
     return maintain.read_stored(spark, stored.hourly, maintain.HOURLY_SCHEMA)
 
 
 def streaming_fraud_alerts(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STREAM_RUN_ID) -> DataFrame:
+    """Fraud alerts kept current by a stream, revised when late purchases arrive."""
     stored = _maintained(spark, tables_dir, run_id, ("alerts",), "stream-alerts")
     return maintain.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA)
 
 
 def streaming_funnel_counts(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STREAM_RUN_ID) -> DataFrame:
+    """The daily funnel kept current by a stream."""
     stored = _maintained(spark, tables_dir, run_id, ("funnel",), "stream-funnel")
     return maintain.read_stored(spark, stored.funnel, schemas.FUNNEL_SCHEMA)
 
 
 def streaming_session_windows(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STREAM_RUN_ID) -> DataFrame:
+    """Per-session summaries kept current by a stream; late events merge sessions."""
     stored = _maintained(spark, tables_dir, run_id, ("sessions",), "stream-sessions")
     return maintain.read_sessions(spark, stored)
