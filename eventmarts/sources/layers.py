@@ -1,10 +1,12 @@
 """Stored layers: per-run partitioned Parquet tables and CSV exports.
 
-Tables live at ``<root>/<table>/run_id=<id>/event_date=<date>/``. A build of
-one run replaces that run's folder (Spark's overwrite of the run's path), so
-dates that disappeared from the run leave nothing stale; other runs are not
-touched. Tables are read back with their declared schema, which keeps run
-ids as text and lets a table with no rows read as empty.
+Tables live at ``<root>/<table>/run_id=<id>/event_date=<date>/``. Replacing
+runs writes their rows with Spark's dynamic partition overwrite and then
+overwrites, with an empty result, any date a run no longer has, so nothing
+stale is left and other runs are untouched. The library never deletes paths
+itself; every removal is Spark's overwrite. Tables are read back with their
+declared schema, which keeps run ids as text and lets a table with no rows
+read as empty.
 """
 
 import os
@@ -13,51 +15,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmarts.session import checkpoint_root
+
 
 def table_root(root: str, table: str) -> str:
     return os.path.join(root, table)
 
 
-def run_path(root: str, table: str, run_id: str) -> str:
-    return os.path.join(root, table, f"run_id={run_id}")
+PARTITIONS = ["run_id", "event_date"]
+
+
+# Characters Spark escapes in partition directory names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(value: str) -> str:
+    out = []
+    for ch in value:
+        if ch in _ESCAPED or ord(ch) < 0x20:
+            out.append("%{:02X}".format(ord(ch)))
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def partition_path(path: str, names, values) -> str:
+    parts = []
+    for n, v in zip(names, values):
+        text = "__HIVE_DEFAULT_PARTITION__" if v is None else escape_partition_value(str(v))
+        parts.append(f"{n}={text}")
+    return os.path.join(path, *parts)
+
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-def write_layer(df: DataFrame, root: str, table: str, run_ids=None, partition_col: str = "event_date") -> None:
-    """Write ``df`` partitioned by run and date.
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table with its declared schema; empty when it does not exist yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(
+        [f.name for f in schema.fields]
+    )
+
+
+def replace_runs(df: DataFrame, path: str, schema: T.StructType, run_ids) -> None:
+    """Replace the stored rows of ``run_ids`` (a small list) by ``df``'s rows."""
+    spark = df.sparkSession
+    stored = read_stored(spark, path, schema).where(F.col("run_id").isin(list(run_ids)))
+    old_parts = materialize(stored.select(*PARTITIONS).distinct())
+    # The new rows are written once to the checkpoint folder: their partitions
+    # decide which old dates are stale, and the write reads them back.
+    content = materialize(df.select([f.name for f in schema.fields]))
+    (
+        content.repartition(*PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(path)
+    )
+    stale = old_parts.join(content.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    data_fields = [f for f in schema.fields if f.name not in PARTITIONS]
+    empty = spark.createDataFrame([], T.StructType(data_fields))
+    for row in stale.collect():
+        empty.write.mode("overwrite").parquet(partition_path(path, PARTITIONS, [row[c] for c in PARTITIONS]))
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+
+
+def write_layer(df: DataFrame, root: str, table: str, run_ids=None, schema: T.StructType = None) -> None:
+    """Write ``df`` partitioned by run and date under ``<root>/<table>``.
 
     With ``run_ids`` None the whole table is replaced in one write. Otherwise
-    each named run's folder is replaced by that run's rows (possibly none),
-    and other runs stay as they are.
+    only the named runs are replaced (a run may now have no rows), in one
+    dynamic write, and other runs stay as they are.
     """
+    schema = schema or df.schema
     if run_ids is None:
         (
-            df.repartition("run_id", partition_col)
+            df.select([f.name for f in schema.fields])
+            .repartition(*PARTITIONS)
             .write.mode("overwrite")
-            .partitionBy("run_id", partition_col)
+            .partitionBy(*PARTITIONS)
             .parquet(table_root(root, table))
         )
         return
-    for run_id in run_ids:
-        rows = df.where(F.col("run_id") == F.lit(run_id)).drop("run_id")
-        (
-            rows.repartition(partition_col)
-            .write.mode("overwrite")
-            .partitionBy(partition_col)
-            .parquet(run_path(root, table, run_id))
-        )
+    replace_runs(df, table_root(root, table), schema, list(run_ids))
 
 
 def read_layer(spark: SparkSession, root: str, table: str, schema: T.StructType, run_ids=None) -> DataFrame:
     """Read a stored layer with its declared schema (partition columns included)."""
-    path = table_root(root, table)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    df = reader.parquet(path)
+    df = read_stored(spark, table_root(root, table), schema)
     if run_ids is not None:
         df = df.where(F.col("run_id").isin(list(run_ids)))
-    return df.select([f.name for f in schema.fields])
+    return df
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
