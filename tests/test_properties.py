@@ -97,3 +97,33 @@ def test_core_plans_parse_once_and_run_no_python(spark, sf0001):
         assert "EvalPython" not in plan
         assert plan.count("Generate") == 1
         assert plan.count("Scan parquet") == 1
+
+
+def test_hot_keys_are_split_or_reduced_before_shuffles(spark, sf0001):
+    from eventmarts.sources import tables
+
+    raw = tables.read_raw_events(spark, sf0001)
+    silver = clean.clean_events(raw)
+    dedup_plan = silver._jdf.queryExecution().executedPlan().toString()
+    # Copies of one event are reduced on each input partition first.
+    assert "partial_max" in dedup_plan
+    alerts_plan = fraud.fraud_alerts(silver)._jdf.queryExecution().executedPlan().toString()
+    # The per-user window is partitioned by user and time segment, never by user alone.
+    assert "hashpartitioning(run_id" in alerts_plan and "_seg" in alerts_plan
+    window_lines = [ln for ln in alerts_plan.splitlines() if "Window [lag(" in ln]
+    assert window_lines and all("_seg" in ln for ln in window_lines)
+
+
+def test_segmented_scan_spreads_one_hot_user(spark):
+    # Made-up history: one user sends most events over several hours.
+    payloads = [event(f"h{i:04d}", "hot", _iso(BASE + dt.timedelta(minutes=7 * i)), "view") for i in range(200)]
+    payloads += [event(f"c{i:04d}", f"u{i}", _iso(BASE + dt.timedelta(minutes=i)), "view") for i in range(20)]
+    events = clean.clean_events(bronze(spark, payloads))
+    from pyspark.sql import functions as F
+
+    from eventmarts.operators.sequence import time_segment
+
+    segments = events.where(F.col("user_id") == "hot").select(time_segment(F.col("event_time"))).distinct().count()
+    assert segments > 20
+    got = {r.event_id: r.session_seq for r in sessions.sessionize_events(events).collect()}
+    assert all(got[f"h{i:04d}"] == 1 for i in range(200))
