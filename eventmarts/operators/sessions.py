@@ -15,7 +15,7 @@ from eventmarts import schemas
 from eventmarts.functions.rates import pct_divide_first, pct_multiply_first
 from eventmarts.functions.text import with_terms
 from eventmarts.functions.time import seconds_between, utc_date
-from eventmarts.operators.sequence import previous_in_order, running_count
+from eventmarts.operators.sequence import DEFAULT_SEGMENT_SECONDS, time_segment
 
 USER_KEYS = ("run_id", "user_id")
 EVENT_ORDER = ("event_time", "event_id")
@@ -27,18 +27,70 @@ def _pos(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}event_time").alias("t"), F.col(f"{prefix}event_id").alias("id"))
 
 
-def sessionized(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOUT_MINUTES) -> DataFrame:
-    """Clean events with ``prev_event_type``, ``new_session``, ``session_seq``
-    and ``derived_session_id``."""
-    with_prev = previous_in_order(events, USER_KEYS, EVENT_ORDER, ["event_time", "event_type"])
+def sessionized(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOUT_MINUTES,
+                segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+    """Clean events with ``prev_event_time``, ``prev_event_type``, ``new_session``,
+    ``session_seq`` and ``derived_session_id``.
+
+    One ordered pass per (user, time segment) finds gaps and counts session
+    starts inside the segment; only a segment's first row depends on the
+    segment before it. A small table with one row per (user, segment) --
+    first and last time, last type, starts inside -- resolves those first
+    rows and the running offsets, and is joined back once. A hot user is
+    thus spread over as many tasks as it has segments.
+    """
+    keys, seg = list(USER_KEYS), "_seg"
+    cols = events.columns
     timeout_us = timeout_minutes * 60 * 1_000_000
-    flagged = with_prev.withColumn(
-        "new_session",
-        F.col("prev_event_time").isNull()
-        | ((F.unix_micros("event_time") - F.unix_micros("prev_event_time")) >= F.lit(timeout_us)),
+    us = F.unix_micros("event_time")
+    staged = events.withColumn(seg, time_segment(F.col("event_time"), segment_seconds))
+    w = Window.partitionBy(*keys, seg).orderBy(*EVENT_ORDER)
+    local = staged.select(
+        "*",
+        F.lag("event_time").over(w).alias("_lt"),
+        F.lag("event_type").over(w).alias("_ltype"),
+        (F.row_number().over(w) == 1).alias("_first"),
+    )
+    inner = (~F.col("_first")) & ((us - F.unix_micros("_lt")) >= F.lit(timeout_us))
+    local = local.withColumn("_inner", inner).withColumn(
+        "_inner_run",
+        F.sum(F.col("_inner").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    per_seg = staged.groupBy(*keys, seg).agg(
+        F.min("event_time").alias("_first_t"),
+        F.max_by(F.struct("event_time", "event_type"), _pos()).alias("_last"),
+    )
+    starts = local.groupBy(*keys, seg).agg(F.sum(F.col("_inner").cast("long")).alias("_starts"))
+    w2 = Window.partitionBy(*keys).orderBy(seg)
+    chained = per_seg.join(starts, [*keys, seg]).select(
+        *keys, seg, "_starts",
+        F.lag("_last").over(w2).alias("_before"),
+        "_first_t",
+    )
+    first_flag = F.col("_before").isNull() | (
+        (F.unix_micros("_first_t") - F.unix_micros(F.col("_before.event_time"))) >= F.lit(timeout_us)
+    )
+    chained = chained.withColumn("_first_flag", first_flag).withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum(F.col("_first_flag").cast("long") + F.col("_starts")).over(
+                w2.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    joined = local.join(
+        chained.select(*keys, seg, "_before", "_first_flag", "_offset"), [*keys, seg]
+    )
+    first = F.col("_first")
+    out = joined.select(
+        *cols,
+        F.when(first, F.col("_before.event_time")).otherwise(F.col("_lt")).alias("prev_event_time"),
+        F.when(first, F.col("_before.event_type")).otherwise(F.col("_ltype")).alias("prev_event_type"),
+        F.when(first, F.col("_first_flag")).otherwise(F.col("_inner")).alias("new_session"),
+        (F.col("_offset") + F.col("_first_flag").cast("long") + F.col("_inner_run")).alias("session_seq"),
     )
-    numbered = running_count(flagged, USER_KEYS, EVENT_ORDER, "new_session", "session_seq")
-    return numbered.withColumn(
+    return out.withColumn(
         "derived_session_id", F.concat_ws("-", F.col("user_id"), F.col("session_seq").cast("string"))
     )
 
