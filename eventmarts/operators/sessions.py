@@ -27,7 +27,7 @@ def _pos(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}event_time").alias("t"), F.col(f"{prefix}event_id").alias("id"))
 
 
-def sessionized(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOUT_MINUTES,
+def sessionize(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOUT_MINUTES,
                 segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """Clean events with ``prev_event_time``, ``prev_event_type``, ``new_session``,
     ``session_seq`` and ``derived_session_id``.
@@ -96,7 +96,7 @@ def sessionized(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOU
 
 
 def sessionize_events(events: DataFrame, timeout_minutes: int = schemas.SESSION_TIMEOUT_MINUTES) -> DataFrame:
-    return sessionized(events, timeout_minutes).select(
+    return sessionize(events, timeout_minutes).select(
         "run_id", "event_id", "user_id", "event_time", "event_type", "session_id",
         F.col("session_seq").cast("long").alias("session_seq"), "derived_session_id",
     )
@@ -111,7 +111,7 @@ def _count_type(t: str) -> Column:
 def session_summary(sessions: DataFrame) -> DataFrame:
     """One row per derived session: span, counts by step, amount, conversion.
 
-    ``sessions`` are sessionized clean events (they carry ``amount``).
+    ``sessions`` are sessionize clean events (they carry ``amount``).
     """
     agg = sessions.groupBy(*SESSION_KEYS).agg(
         F.first("user_id").alias("user_id"),

@@ -271,7 +271,7 @@ def search_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessionized clean events, written once for reports that read them in several branches."""
-    return materialize(sessions.sessionized(silver(spark, tables_dir)))
+    return materialize(sessions.sessionize(silver(spark, tables_dir)))
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def test_search_term_ranking_matches_brute_force(spark, sf001):
 
 def test_search_term_conversion_matches_brute_force(spark, sf0001):
     events = _silver(spark, sf0001)
-    sess = sessions.sessionized(events)
+    sess = sessions.sessionize(events)
     rows = sess.select("run_id", "derived_session_id", "event_time", "event_id", "event_type", "search_query").collect()
     by_session = defaultdict(list)
     for r in rows:

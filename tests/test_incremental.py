@@ -68,7 +68,7 @@ def test_stream_with_restarts_equals_rebuild(spark, request, where):
         maintain.hourly_counts(silver)
     )
     assert spark_rows(maintain.read_sessions(spark, stored)) == spark_rows(
-        sessions.session_summary(sessions.sessionized(silver))
+        sessions.session_summary(sessions.sessionize(silver))
     )
     quarantined = maintain.read_quarantine(spark, stored)
     assert spark_rows(quarantined) == spark_rows(clean.quarantine(ingest.to_bronze(records, "s1")))
