@@ -203,3 +203,18 @@ def test_snapshot_dates_skip_nothing_and_keep_text_ids(spark):
         "007": dt.date(2026, 4, 20), "a": dt.date(2026, 4, 21), "b": dt.date(2026, 4, 22),
         "c": dt.date(2026, 4, 23),
     }
+
+
+def test_snapshot_allow_list_and_error_without_runs(spark):
+    import pytest
+
+    reg = spark.createDataFrame(
+        [("a", None, None, "completed", "latest", False, False, None)],
+        "run_id string, created_at timestamp, stopped_at timestamp, status string, "
+        "starting_offsets string, fail_on_data_loss boolean, in_report boolean, note string",
+    )
+    raw = bronze(spark, [event("z", "u1", "2024-03-01T10:00:00+00:00", "view")], run_id="b")
+    chosen = runs.run_snapshots(reg, raw, start_date=dt.date(2025, 1, 1), include=["b", "zzz"]).collect()
+    assert [(r.run_id, r.snapshot_date) for r in chosen] == [("b", dt.date(2025, 1, 1))]
+    with pytest.raises(runs.NoRunsError):
+        runs.require_rows(runs.run_snapshots(reg, raw), "allowed run to report")
