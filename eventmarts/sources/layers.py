@@ -69,28 +69,29 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     )
 
 
-def replace_runs(df: DataFrame, path: str, schema: T.StructType, run_ids) -> None:
+def replace_runs(df: DataFrame, path: str, schema: T.StructType, run_ids, partitions=None) -> None:
     """Replace the stored rows of ``run_ids`` (a small list) by ``df``'s rows."""
+    parts = list(partitions or PARTITIONS)
     spark = df.sparkSession
     stored = read_stored(spark, path, schema).where(F.col("run_id").isin(list(run_ids)))
-    old_parts = materialize(stored.select(*PARTITIONS).distinct())
+    old_parts = materialize(stored.select(*parts).distinct())
     # The new rows are written once to the checkpoint folder: their partitions
     # decide which old dates are stale, and the write reads them back.
     content = materialize(df.select([f.name for f in schema.fields]))
     (
-        content.repartition(*PARTITIONS)
+        content.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
+        .partitionBy(*parts)
         .parquet(path)
     )
-    stale = old_parts.join(content.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
-    data_fields = [f for f in schema.fields if f.name not in PARTITIONS]
+    stale = old_parts.join(content.select(*parts).distinct(), parts, "left_anti")
+    data_fields = [f for f in schema.fields if f.name not in parts]
     empty = spark.createDataFrame([], T.StructType(data_fields))
     for row in stale.collect():
-        empty.write.mode("overwrite").parquet(partition_path(path, PARTITIONS, [row[c] for c in PARTITIONS]))
+        empty.write.mode("overwrite").parquet(partition_path(path, parts, [row[c] for c in parts]))
     if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(path)
 
 
 def write_layer(df: DataFrame, root: str, table: str, run_ids=None, schema: T.StructType = None) -> None:

@@ -146,6 +146,9 @@ def test_run_build_replaces_only_chosen_runs(spark, sf0001):
     assert spark_rows(after) == sorted(kept, key=lambda r: tuple((x is None, str(x)) for x in r))
     alerts = maintain.read_stored(spark, os.path.join(root, builds.ALERT_TABLE), schemas.ALERT_SCHEMA)
     assert alerts.where(F.col("run_id") == run_ids[0]).count() == 0
+    rejects = maintain.read_stored(spark, os.path.join(root, builds.QUARANTINE_TABLE), builds.QUARANTINE_SCHEMA)
+    want = clean.quarantine(raw.where(F.col("run_id") != run_ids[0])).count()
+    assert rejects.count() == want
 
 
 def test_compaction_keeps_every_row(spark, odd):
