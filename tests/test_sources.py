@@ -61,3 +61,12 @@ def test_single_file_can_be_read_as_a_stream(spark, sf0001):
     stream = ingest.read_record_files(spark, path)
     assert stream.isStreaming
     assert ingest.exact_file_glob("/a/b/topic_records.parquet") == "/a/b/topic_records.parque[t]"
+
+
+def test_preview_layer_orders_and_limits(spark):
+    from eventmarts.operators import reports
+
+    df = spark.createDataFrame([(i, f"r{i % 3}") for i in range(30)], "n int, run_id string")
+    got = [r.n for r in reports.preview_layer(df, order_by=["n"], n=5).collect()]
+    assert got == [0, 1, 2, 3, 4]
+    assert reports.preview_layer(df, n=7).count() == 7
