@@ -2,14 +2,16 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.llm import byte_pairs, decontamination, shards, token_counts
+from eventmarts.llm import byte_pairs, decontamination, page_text, repeated_text, shards, token_counts, toxicity
 from eventmarts.llm.common import table
 
 #: Documents with more tokens do not fit into the context of the models that are trained.
 CONTEXT_TOKENS = 2048
+#: Documents from this score on count as toxic.
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -52,3 +54,30 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them.
+
+    The third whose id has remainder 1 is held out, to measure the scores on.
+    """
+    docs, held_out = table(spark, tables_dir, "documents"), is_held_out()
+    model = toxicity.learn(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 200 bytes or more found elsewhere, and what remains."""
+    cleaned = repeated_text.remove_repeats(table(spark, tables_dir, "documents"), length=200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def is_held_out() -> Column:
+    """Whether a document's labels are kept for measuring instead of learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
