@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmarts.session import scratch_folder
 
@@ -26,9 +27,6 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(text, text.isNull())
 
 
-def same_row(left: DataFrame, right: DataFrame, *columns: str) -> Column:
-    """Join condition on ``columns`` that also pairs nulls."""
-    condition = F.lit(True)
-    for c in columns:
-        condition = condition & left[c].eqNullSafe(right[c])
-    return condition
+def with_fields(df: DataFrame, added: str) -> StructType:
+    """The schema of ``df`` followed by the fields that ``added`` declares."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.llm.common import stored
+from eventmarts.llm.common import stored, with_fields
 
 #: Bytes that belong to words, after A-Z are lowered: digits, a-z and all beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -134,13 +134,14 @@ class ItemAutomaton:
         return found, items
 
 
-def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
+                       carried: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with the words that repeat a window of a test item.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Adds ``n_words``,
     ``hits`` (ranges of word numbers, from 0) and ``items`` (ids as sorted text). Null and empty
     texts have no words, and items without words hit nothing; repeated rows and items with equal
-    texts all count; other columns are ignored.
+    texts all count; of the other columns of ``docs`` those in ``carried`` are kept.
 
     The items are split into blocks by their number of words. Each block is matched in one pass
     over the documents; a benchmark of common size is one block.
@@ -149,9 +150,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = n_bytes // (6 * BLOCK_WORDS) + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-                        F.expr("cast(array() as array<struct<first:int,last:int>>)").alias("hits"),
-                        F.expr("cast(array() as array<string>)").alias("items"))
+    found = docs.select("doc_id", "text", *carried)
     for k in range(blocks):
         texts = [tuple(row) for row in items.where(block == k).collect()]
         found = _match_block(stored(found, "matched") if k else found, texts, window)
@@ -159,25 +158,29 @@ def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> D
 
 
 def _match_block(docs: DataFrame, texts: list[tuple[str, str]], window: int) -> DataFrame:
+    """``docs`` with the hits of one block of items, and those of earlier blocks if it has any."""
+    kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ItemAutomaton(texts, window)
         for batch in batches:
+            none = [()] * batch.num_rows
+            earlier = (batch["hits"].to_pylist(), batch["items"].to_pylist()) if "hits" in batch.schema.names else (none, none)
             counts, hits, items = [], [], []
-            for text, known, before in zip(batch["text"], batch["hits"], batch["items"]):
+            for text, known, before in zip(batch["text"], *earlier):
                 words = words_of(text.as_py())
                 found, hit = automaton.hits(words)
                 counts.append(len(words))
-                hits.append(_merged(found, [(h["first"], h["last"]) for h in known.as_py()]))
-                items.append(sorted(hit.union(before.as_py())))
+                hits.append(_merged(found, [(h["first"], h["last"]) for h in known]))
+                items.append(sorted(hit.union(before)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()),
+                [*(batch[c] for c in kept), pa.array(counts, pa.int64()),
                  pa.array([[{"first": a, "last": b} for a, b in h] for h in hits],
                           pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                  pa.array(items, pa.list_(pa.string()))],
-                ["doc_id", "text", "n_words", "hits", "items"])
+                [*kept, "n_words", "hits", "items"])
 
-    return docs.mapInArrow(match, docs.select("doc_id", "text").schema.simpleString()[7:-1]
-                           .replace("doc_id:", "doc_id ").replace("text:", "text ") + ", " + HITS)
+    return docs.mapInArrow(match, with_fields(docs.select(*kept), HITS))
 
 
 def _merged(one: list[tuple[int, int]], other: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -193,14 +196,14 @@ def _merged(one: list[tuple[int, int]], other: list[tuple[int, int]]) -> list[tu
 
 
 def remove_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
-                         most_covered: float = 0.5) -> DataFrame:
+                         most_covered: float = 0.5, carried: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` without passages of test items, and without documents that mostly consist of them.
 
     A hit range is cut out of the text, from its first to its last word. A document of whose
     words more than the share ``most_covered`` is hit is dropped whole. Returns ``doc_id``, the
-    old ``text`` and ``cleaned``; documents without hits keep their text, nulls included.
+    old ``text``, the columns in ``carried`` and ``cleaned``; documents without hits keep their text, nulls included.
     """
-    found = find_test_passages(docs, items, window)
+    found = find_test_passages(docs, items, window, carried)
     n_hit = F.expr("aggregate(hits, 0L, (n, h) -> n + h.last - h.first + 1)")
 
     @F.pandas_udf("string")
@@ -209,7 +212,7 @@ def remove_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
 
     cleaned = F.when(F.size("hits") > 0, cut("text", "hits")).otherwise(F.col("text"))
     return found.where(n_hit <= F.col("n_words") * most_covered).select(
-        "doc_id", "text", cleaned.alias("cleaned"))
+        "doc_id", "text", *carried, cleaned.alias("cleaned"))
 
 
 def _without(text: str | None, hits) -> str | None:

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.llm import byte_pairs, decontamination, page_text, repeated_text, shards, token_counts, toxicity
+from eventmarts.llm import (
+    byte_pairs, decontamination, near_duplicates, page_text, repeated_text, shards, token_counts, toxicity,
+)
 from eventmarts.llm.common import table
 
 #: Documents with more tokens do not fit into the context of the models that are trained.
@@ -63,8 +65,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs, held_out = table(spark, tables_dir, "documents"), is_held_out()
     model = toxicity.learn(docs, table(spark, tables_dir, "labels").where(~held_out))
-    return toxicity.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+    scores = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +75,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return page_text.extract_text(table(spark, tables_dir, "pages"))

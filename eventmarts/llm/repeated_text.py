@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.llm.common import stored, text_hash
+from eventmarts.llm.common import stored, text_hash, with_fields
 
 #: Bytes of the piece that a window picks.
 PIECE = 48
@@ -280,24 +280,26 @@ def _compared(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
          pa.array((ends - begins + length).astype(np.int32))], ["row", "start", "size"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, carried: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without bytes that a string repeated elsewhere covers.
 
     Returns ``doc_id``, ``text``, ``n_bytes``, ``kept`` (the remaining UTF-8 bytes, joined; a cut
     may fall inside a character), ``n_removed`` and ``n_spans``. All copies of a string go, the
     first too, judged on the texts as they came. Texts under ``length`` bytes stay whole; null
-    texts count as empty; a repeated row repeats all of its text; other columns are ignored.
+    texts stay null and count as empty; a repeated row repeats all of its text; of the other
+    columns those in ``carried`` are kept.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", "text", *carried)
     docs = docs.withColumn("row", F.xxhash64("doc_id", text_hash(F.col("text"))))
-    spans = repeated_spans(docs, length).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("row", "text").where("text is not null")
+    spans = repeated_spans(texts, length).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    joined = docs.join(spans.hint("shuffle_hash"), "row", "left").select("doc_id", "text", *carried, "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, joined = [], [], []
             for text, spans in zip(batch["text"], batch["spans"]):
-                data = text.as_buffer().to_pybytes()
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 merged = _merged(spans.as_py() or ())
                 edges = [0, *(e for span in merged for e in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -305,13 +307,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 joined.append(len(merged))
             sizes = [len(k) + r for k, r in zip(kept, removed)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
                  pa.array(removed, pa.int64()), pa.array(joined, pa.int64())],
-                ["doc_id", "text", "n_bytes", "kept", "n_removed", "n_spans"])
+                [*batch.schema.names[:-1], "n_bytes", "kept", "n_removed", "n_spans"])
 
-    joined = docs.join(spans.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(
-        remove, f"doc_id {kind}, text string, n_bytes long, kept binary, n_removed long, n_spans long")
+        remove, with_fields(joined.drop("spans"), "n_bytes long, kept binary, n_removed long, n_spans long"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:

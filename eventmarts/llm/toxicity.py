@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -131,22 +132,21 @@ def _terms(text: str, matches: _Matches) -> list[tuple[str, str, bool]]:
     return found
 
 
-def term_counts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with the counts of abusive, misspelled and quoted terms."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = _Matches(model)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                terms = _terms(text.as_py() or "", matches)
-                kinds = Counter("quoted" if quoted else kind for _, kind, quoted in terms)
-                rows.append([float(kinds[k]) for k in ("exact", "near", "quoted")])
-            columns = [pa.array([r[k] for r in rows], pa.float64()) for k in range(len(FEATURES))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", *FEATURES])
+def term_counts(model: ToxicityModel, text: Column) -> Column:
+    """A struct with the numbers of abusive, misspelled and quoted terms in each whole text."""
+    made: list[_Matches] = []
+
+    @F.pandas_udf(", ".join(f"{f} double" for f in FEATURES))
+    def count(texts: pd.Series) -> pd.DataFrame:
+        if not made:
+            made.append(_Matches(model))
+        rows = []
+        for t in texts:
+            kinds = Counter("quoted" if quoted else kind for _, kind, quoted in _terms(t or "", made[0]))
+            rows.append([float(kinds[k]) for k in ("exact", "near", "quoted")])
+        return pd.DataFrame(rows, columns=FEATURES, dtype="float64")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {kind}, " + ", ".join(f"{f} double" for f in FEATURES))
+    return count(text)
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_stems: int = 2_000) -> ToxicityModel:
@@ -169,16 +169,16 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_stem
         return ToxicityModel((), intercept=-20.0)
     model = ToxicityModel(tuple(stems))
     model = ToxicityModel(model.stems, frozenset(_look_alikes(sample.where("toxic = 0"), model)))
-    rows = term_counts(sample, model).join(sample.select("doc_id", "toxic"), "doc_id")
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        rows.select("toxic", *(_damped(f).alias(f) for f in FEATURES)))
+    counts = term_counts(model, F.col("text"))
+    rows = sample.select("toxic", *(_damped(counts[f]).alias(f) for f in FEATURES))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     fitted = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=50).fit(rows)
     return ToxicityModel(model.stems, model.innocent, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
 
-def _damped(feature: str) -> Column:
+def _damped(count: Column) -> Column:
     """The first term tells most; more of them add little."""
-    return F.col(feature) / (F.col(feature) + 0.25)
+    return count / (count + 0.25)
 
 
 def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
@@ -243,12 +243,13 @@ def _look_alikes(clean: DataFrame, model: ToxicityModel) -> list[str]:
     return [r.word for r in clean.mapInArrow(find, "word string").distinct().collect()]
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every row's whole text.
+def score(model: ToxicityModel, text: Column) -> Column:
+    """How likely each whole text is toxic, from 0 to 1.
 
-    Null and empty texts score as texts without any term; repeated rows stay repeated.
+    Null and empty texts score as texts without any term.
     """
     if not model.stems:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
-    linear = sum((_damped(f) * w for f, w in zip(FEATURES, model.weights)), F.lit(model.intercept))
-    return term_counts(docs, model).select("doc_id", (1 / (1 + F.exp(-linear))).alias("score"))
+        return F.lit(0.0)
+    counts = term_counts(model, text)
+    linear = sum((_damped(counts[f]) * w for f, w in zip(FEATURES, model.weights)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-linear))
