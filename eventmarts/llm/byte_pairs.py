@@ -12,7 +12,9 @@ import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
@@ -219,7 +221,9 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
         own = codec(definition)
         for batch in batches:
             for part in _portions(batch):
-                texts = pa.array([own.decode(ids or []) for ids in part["token_ids"].to_pylist()], pa.string())
+                ids = part["token_ids"].flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part["token_ids"]), 0).to_numpy()).tolist()
+                texts = pa.array([own.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["token_ids"], texts], ["doc_id", "token_ids", "text"])
 

@@ -1,6 +1,8 @@
 import gzip
+from collections import Counter
 
 from eventmarts.llm import fingerprints, web_archive
+from eventmarts.llm.decontamination import words_of
 from eventmarts.llm.page_text import extract_text, page_text
 from pyspark.sql import functions as F
 from tests.llm.rows import ODD_TEXTS, documents
@@ -46,7 +48,8 @@ def test_fingerprints_follow_the_share_of_common_terms(spark):
     texts = [" ".join(w) for w in words] + [" ".join(reversed(words[0]))] + ODD_TEXTS
     docs = documents(spark, texts)
     terms = fingerprints.lexicon(docs, most_share=0.5)
-    assert terms == sorted({w.encode() for ws in words for w in ws if sum(w in (t or "").split() for t in texts) > 1})
+    counts = Counter(w for t in texts for w in set(words_of(t)))
+    assert terms == sorted(w for w, n in counts.items() if 2 <= n <= len(texts) / 2)
     made = docs.select("doc_id", fingerprints.fingerprint(terms, F.col("text")).alias("print"))
     prints = {r.doc_id: r.print for r in made.collect()}
     pairs = spark.createDataFrame([(prints[0], prints[i]) for i in (12, 1, 2, 8)], "a string, b string")
