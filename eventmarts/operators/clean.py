@@ -16,6 +16,7 @@ from eventmarts.functions.time import parse_iso_timestamp, utc_date
 _JSON_OPTIONS = {
     # A text "NaN" or "Infinity" amount is text, not a number: NULL.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 _PARSE_SCHEMA = T.StructType(
@@ -38,15 +39,14 @@ def is_json_object(raw: Column, parsed: Column) -> Column:
 
     ``from_json`` flags a row as corrupt both for malformed text and for a
     field of the wrong type, so only flagged rows are re-checked with the
-    variant parser.
+    variant parser. Both parsers stop after the first value. As the first
+    element of an array of two, the text must end where its object ends.
     """
-    starts_object = F.ltrim(raw).startswith("{")
+    starts_object = raw.rlike(r"^\s*\{")
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2
     clean_parse = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    return (
-        raw.isNotNull()
-        & starts_object
-        & F.when(clean_parse, F.lit(True)).otherwise(F.try_parse_json(raw).isNotNull())
-    )
+    well_formed = F.when(clean_parse, F.lit(True)).otherwise(F.try_parse_json(raw).isNotNull())
+    return F.coalesce(starts_object & alone & well_formed, F.lit(False))
 
 
 def parse_events(bronze: DataFrame) -> DataFrame:

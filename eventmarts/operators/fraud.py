@@ -33,13 +33,13 @@ class FraudRule:
 
 @dataclass(frozen=True)
 class RuleProfile:
-    """Threshold settings of the three rules."""
+    """Threshold settings of the three rules: numbers, or columns that hold them."""
 
     name: str = "default"
-    max_gap_sec: int = schemas.DEFAULT_MAX_GAP_SEC
-    high_gap_sec: int = schemas.DEFAULT_HIGH_GAP_SEC
-    amount_threshold: float = schemas.DEFAULT_AMOUNT_THRESHOLD
-    high_amount_threshold: float = schemas.DEFAULT_HIGH_AMOUNT_THRESHOLD
+    max_gap_sec: int | Column = schemas.DEFAULT_MAX_GAP_SEC
+    high_gap_sec: int | Column = schemas.DEFAULT_HIGH_GAP_SEC
+    amount_threshold: float | Column = schemas.DEFAULT_AMOUNT_THRESHOLD
+    high_amount_threshold: float | Column = schemas.DEFAULT_HIGH_AMOUNT_THRESHOLD
     country_rule: bool = True
 
     def rules(self) -> list:
@@ -81,11 +81,12 @@ def rapid_purchase_rule(max_gap_sec: int = 300, high_gap_sec: int = 120) -> Frau
 
 def high_amount_rule(threshold: float = 480.0, high_threshold: float = 480.0) -> FraudRule:
     amount = F.col("amount")
+    threshold, high_threshold = (F.lit(t).cast("double") for t in (threshold, high_threshold))
     return FraudRule(
         schemas.RULE_AMOUNT,
-        amount >= F.lit(float(threshold)),
-        F.when(amount >= F.lit(float(high_threshold)), "high").otherwise("medium"),
-        F.format_string("amount=%.2f threshold=%.2f", amount, F.lit(float(threshold))),
+        amount >= threshold,
+        F.when(amount >= high_threshold, "high").otherwise("medium"),
+        F.format_string("amount=%.2f threshold=%.2f", amount, threshold),
     )
 
 
@@ -143,42 +144,38 @@ def fraud_alerts(events: DataFrame, rules=None, detected_at: Column = None) -> D
     return alerts_from_hits(rule_hits(purchase_history(events), rules), detected_at)
 
 
-def fraud_alerts_for_profiles(events: DataFrame, profiles) -> DataFrame:
+def fraud_alerts_for_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Alerts of every profile, tagged with the profile name, in one pass.
 
-    Profiles are configuration rows, turned into Column expressions on the
-    driver; the events are scanned and windowed once for all of them.
+    All rows of the settings table ``profiles`` become one array value, and
+    the rules of each element are applied to every purchase, so the events
+    are scanned and windowed once however many profiles there are.
     """
-    history = purchase_history(events)
-    hits = []
-    for p in profiles:
-        for rule in p.rules():
-            hits.append(
-                F.when(
-                    F.coalesce(rule.hit, F.lit(False)),
-                    F.struct(
-                        F.lit(p.name).alias("profile"), F.lit(rule.name).alias("rule_name"),
-                        rule.severity.alias("severity"), rule.evidence.alias("evidence"),
-                    ),
-                )
+    settings = [
+        "profile", "max_gap_sec", "high_gap_sec", "amount_threshold", "high_amount_threshold", "country_rule",
+    ]
+    listed = profiles.agg(F.collect_list(F.struct(*settings))).scalar()
+
+    def hits(p: Column) -> Column:
+        rules = RuleProfile(
+            max_gap_sec=p["max_gap_sec"], high_gap_sec=p["high_gap_sec"],
+            amount_threshold=p["amount_threshold"], high_amount_threshold=p["high_amount_threshold"],
+        ).rules()
+        fired = [
+            F.when(
+                r.hit & (p["country_rule"] if r.name == schemas.RULE_COUNTRY else F.lit(True)),
+                F.struct(
+                    p["profile"].alias("profile"), F.lit(r.name).alias("rule_name"),
+                    r.severity.alias("severity"), r.evidence.alias("evidence"),
+                ),
             )
-    fired = F.filter(F.array(*hits), lambda h: h.isNotNull())
-    return alerts_from_hits(history.select("*", F.inline(fired)), with_profile=True)
-
+            for r in rules
+        ]
+        return F.filter(F.array(*fired), lambda h: h.isNotNull())
 
-def profiles_from_table(profiles_df: DataFrame, max_profiles: int = 1000) -> list:
-    """Read rule profiles (a small settings table) into RuleProfile values."""
-    rows = profiles_df.limit(max_profiles + 1).collect()
-    if len(rows) > max_profiles:
-        raise ValueError(f"more than {max_profiles} rule profiles; expected a settings table")
-    return [
-        RuleProfile(
-            r["profile"], int(r["max_gap_sec"]), int(r["high_gap_sec"]),
-            float(r["amount_threshold"]), float(r["high_amount_threshold"]),
-            bool(r["country_rule"]),
-        )
-        for r in sorted(rows, key=lambda r: r["profile"])
-    ]
+    history = purchase_history(events).withColumn("_profiles", listed)
+    fired = F.flatten(F.transform("_profiles", hits))
+    return alerts_from_hits(history.select("*", F.inline(fired)), with_profile=True)
 
 
 def rapid_purchase_alerts(history: DataFrame, max_gap_sec: int = 300, high_gap_sec: int = 120,

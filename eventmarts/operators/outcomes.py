@@ -47,7 +47,7 @@ def labeled_purchases(events: DataFrame, settled: DataFrame) -> DataFrame:
     )
 
 
-def rule_backtest(events: DataFrame, settled: DataFrame, profile_alerts: DataFrame, profiles) -> DataFrame:
+def rule_backtest(events: DataFrame, settled: DataFrame, profile_alerts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Precision and recall of each profile's rules (and of any rule) on labeled purchases."""
     labeled = labeled_purchases(events, settled)
     totals = labeled.agg(F.count(F.when(F.col("is_fraud"), 1)).alias("labeled_fraud"))
@@ -65,13 +65,12 @@ def rule_backtest(events: DataFrame, settled: DataFrame, profile_alerts: DataFra
             F.count(F.when(F.col("is_fraud"), 1)).alias("true_positives"),
         )
     )
-    grid_rows = [(p.name, r.name) for p in profiles for r in p.rules()] + [(p.name, "any") for p in profiles]
-    grid = events.sparkSession.createDataFrame(grid_rows, "profile string, rule_name string")
-    joined = (
-        grid.join(counted, ["profile", "rule_name"], "left")
-        .withColumn("_one", F.lit(1))
-        .join(totals.withColumn("_one", F.lit(1)), "_one")
+    names = F.concat(
+        F.array(F.lit(schemas.RULE_RAPID), F.lit(schemas.RULE_AMOUNT), F.lit("any")),
+        F.when(F.col("country_rule"), F.array(F.lit(schemas.RULE_COUNTRY))).otherwise(F.array()),
     )
+    grid = profiles.select("profile", F.explode(names).alias("rule_name"))
+    joined = grid.join(counted, ["profile", "rule_name"], "left").withColumn("labeled_fraud", totals.scalar())
     zero = F.lit(0).cast("long")
     alerted = F.coalesce(F.col("alerted_labeled"), zero)
     tp = F.coalesce(F.col("true_positives"), zero)

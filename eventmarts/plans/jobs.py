@@ -28,7 +28,6 @@ from eventmarts.operators import (
     shop,
 )
 from eventmarts.plans import builds, maintain
-from eventmarts.plans.incremental import materialize
 from eventmarts.plans.streams import (
     bronze_stream_ingest,
     streaming_fraud_alerts,
@@ -39,28 +38,33 @@ from eventmarts.plans.streams import (
 )
 from eventmarts.session import scratch_folder
 from eventmarts.sources import tables
+from eventmarts.sources.layers import store_once
 from eventmarts.streaming import ingest
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed messages, spread over the cores when the scan is under-split."""
-    return tables.spread_for_cpu_work(tables.read_raw_events(spark, tables_dir))
+    """Landed messages of every run."""
+    return tables.read_raw_events(spark, tables_dir)
 
 
-def silver(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+def silver(spark: SparkSession, tables_dir: str, shared: bool = True, event_types=None) -> DataFrame:
     """Clean events; with ``shared``, written once to the checkpoint folder.
 
     Most reports read silver in several branches (purchases, alerts, latest
     dates), and Spark does not share the parse and dedup between them; a
     stored silver layer, as a production pipeline keeps, is computed once and
-    read back. Jobs that read silver in a single pass keep it lazy.
+    read back by column. ``event_types`` limits what is stored to the types
+    that a report uses. Jobs that read silver in a single pass keep it lazy.
     """
     events = clean.clean_events(bronze(spark, tables_dir))
-    return materialize(events) if shared else events
+    if event_types is not None:
+        events = events.where(F.col("event_type").isin(*event_types))
+    return store_once(events, "clean-events") if shared else events
 
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fraud.fraud_alerts(silver(spark, tables_dir))
+    """Alerts of every run with the default rules, which need only purchases."""
+    return fraud.fraud_alerts(silver(spark, tables_dir, event_types=("purchase",)))
 
 
 def funnel_mart(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
@@ -183,13 +187,13 @@ def latest_top_suspicious_users(spark: SparkSession, tables_dir: str) -> DataFra
 
 def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts against purchases on each run's latest purchase date, as two rates."""
-    events = silver(spark, tables_dir)
+    events = silver(spark, tables_dir, event_types=("purchase",))
     return reports.alert_coverage(events, fraud.fraud_alerts(events))
 
 
 def country_change_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-day purchases whose country differs from the user's previous purchase."""
-    return reports.country_change_trace(silver(spark, tables_dir))
+    return reports.country_change_trace(silver(spark, tables_dir, event_types=("purchase",)))
 
 
 def user_risk_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,18 +220,18 @@ def funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_alerts_all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud rules run once per stored rule profile, tagged with the profile."""
-    profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
-    return fraud.fraud_alerts_for_profiles(silver(spark, tables_dir), profiles)
+    profiles = tables.read_rule_profiles(spark, tables_dir)
+    return fraud.fraud_alerts_for_profiles(silver(spark, tables_dir, event_types=("purchase",)), profiles)
 
 
 def purchase_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long users wait between consecutive purchases, bucketed per run."""
-    return shop.purchase_gap_distribution(silver(spark, tables_dir))
+    return shop.purchase_gap_distribution(silver(spark, tables_dir, event_types=("purchase",)))
 
 
 def user_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and buying user: purchases, countries bought from and country changes."""
-    return shop.user_country_history(silver(spark, tables_dir))
+    return shop.user_country_history(silver(spark, tables_dir, event_types=("purchase",)))
 
 
 # Shop analytics -------------------------------------------------------------------
@@ -271,7 +275,7 @@ def search_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessionized clean events, written once for reports that read them in several branches."""
-    return materialize(sessions.sessionize(silver(spark, tables_dir)))
+    return store_once(sessions.sessionize(silver(spark, tables_dir, shared=False)), "sessions")
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,8 +364,8 @@ def alert_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of each rule profile's rules against settled verdicts."""
-    events = silver(spark, tables_dir)
-    profiles = fraud.profiles_from_table(tables.read_rule_profiles(spark, tables_dir))
+    events = silver(spark, tables_dir, event_types=("purchase",))
+    profiles = tables.read_rule_profiles(spark, tables_dir)
     return outcomes.rule_backtest(
         events, settled_verdicts(spark, tables_dir),
         fraud.fraud_alerts_for_profiles(events, profiles), profiles,
@@ -370,7 +374,7 @@ def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rapid_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and review precision of the rapid rule at candidate thresholds."""
-    return outcomes.rapid_gap_threshold_sweep(silver(spark, tables_dir), settled_verdicts(spark, tables_dir))
+    return outcomes.rapid_gap_threshold_sweep(silver(spark, tables_dir, event_types=("purchase",)), settled_verdicts(spark, tables_dir))
 
 
 # Approximate aggregates ---------------------------------------------------------------

@@ -9,8 +9,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered.
+    Only a session on the local machine may leave it unset; a fresh local
+    folder is then created and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="eventmarts-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf

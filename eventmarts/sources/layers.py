@@ -3,7 +3,9 @@
 Tables live at ``<root>/<table>/run_id=<id>/event_date=<date>/``. Replacing
 runs writes their rows with Spark's dynamic partition overwrite and then
 overwrites, with an empty result, any date a run no longer has, so nothing
-stale is left and other runs are untouched. The library never deletes paths
+stale is left and other runs are untouched. Rows are dealt to the writing
+tasks by partition, and a partition with much data is split over several
+tasks and files. The library never deletes paths
 itself; every removal is Spark's overwrite. Tables are read back with their
 declared schema, which keeps run ids as text and lets a table with no rows
 read as empty.
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmarts.session import checkpoint_root
+from eventmarts.session import checkpoint_root, scratch_folder
 
 
 def table_root(root: str, table: str) -> str:
@@ -53,6 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later steps read only the columns they use.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,7 +91,7 @@ def replace_runs(df: DataFrame, path: str, schema: T.StructType, run_ids, partit
     # decide which old dates are stale, and the write reads them back.
     content = materialize(df.select([f.name for f in schema.fields]))
     (
-        content.repartition(*parts)
+        content.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -105,7 +117,7 @@ def write_layer(df: DataFrame, root: str, table: str, run_ids=None, schema: T.St
     if run_ids is None:
         (
             df.select([f.name for f in schema.fields])
-            .repartition(*PARTITIONS)
+            .hint("rebalance", *PARTITIONS)
             .write.mode("overwrite")
             .partitionBy(*PARTITIONS)
             .parquet(table_root(root, table))

@@ -43,18 +43,3 @@ def read_rule_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_case_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_outcomes", schemas.CASE_OUTCOME_SCHEMA)
 
-
-def spread_for_cpu_work(df: DataFrame, min_partitions: int = None) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    One large Parquet file with a single row group is read by one task, and
-    the JSON parse after it would then use one core. Such an input is hashed
-    on its message coordinates over the cores first (a hash needs no sort,
-    unlike a round-robin deal). A scan of many files already has more tasks
-    than cores and is returned unchanged, with no shuffle.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, "run_id", "partition", "offset")

@@ -218,3 +218,24 @@ def test_snapshot_allow_list_and_error_without_runs(spark):
     assert [(r.run_id, r.snapshot_date) for r in chosen] == [("b", dt.date(2025, 1, 1))]
     with pytest.raises(runs.NoRunsError):
         runs.require_rows(runs.run_snapshots(reg, raw), "allowed run to report")
+
+
+def test_a_payload_is_one_json_object_and_nothing_else(spark):
+    good = '{"event_id":"%s","event_time":"2024-03-01T10:00:00Z","event_type":"view","user_id":"u","session_id":"s"}'
+    kept = [good % "a", "\n\t" + good % "b", good % "c" + " \n"]
+    rejected = [good % "d" + " xyz", good % "e" + good % "f", (good % "g").replace('"', "'"), good % "h" + "] xyz",
+                good % "i" + "," + good % "j", "[" + good % "k" + "]"]
+    landed = bronze(spark, kept + rejected)
+    assert sorted(r.event_id for r in clean.clean_events(landed).collect()) == ["a", "b", "c"]
+    assert [r.reason for r in clean.quarantine(landed).collect()] == ["not_json"] * len(rejected)
+
+
+def test_any_number_of_rule_profiles(spark):
+    profiles = spark.createDataFrame(
+        [(f"p{i}", 300, 120, 480.0, 480.0, i % 2 == 0, "") for i in range(1500)],
+        "profile string, max_gap_sec int, high_gap_sec int, amount_threshold double,"
+        " high_amount_threshold double, country_rule boolean, description string")
+    events = _silver(spark, FRAUD_CASE)
+    got = fraud.fraud_alerts_for_profiles(events, profiles).groupBy("profile").count().collect()
+    n_country = sum(r.rule_name == "country_changed_purchase" for r in fraud.fraud_alerts(events).collect())
+    assert {r.profile: r["count"] for r in got} == {f"p{i}": 8 - n_country * (i % 2) for i in range(1500)}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from eventmarts import schemas
 from eventmarts.operators import clean, fraud, funnel, sessions
 from eventmarts.plans import builds, maintain
-from eventmarts.sources import tables
+from eventmarts.sources import layers, tables
 from eventmarts.streaming import ingest, pipeline
 from tests.helpers import spark_rows
+from tests.rows import bronze, event
 
 NO_DETECTED = [f.name for f in schemas.ALERT_SCHEMA.fields if f.name != "detected_at"]
 
@@ -169,3 +170,15 @@ def test_encoded_events_parse_back_unchanged(spark, odd):
     back = clean.clean_events(ingest.to_bronze(records, "x"))
     fields = [f.name for f in schemas.PAYLOAD_SCHEMA.fields]
     assert spark_rows(back, fields) == spark_rows(silver, fields)
+
+
+def test_runs_with_the_same_events_keep_apart_alerts(spark, tmp_path):
+    purchases = [event(f"e{i}", "u1", f"2024-03-01T10:0{i}:00Z", amount=500.0, country="KR") for i in range(4)]
+    stored = maintain.Tables(str(tmp_path / "kept"))
+    batches = [bronze(spark, part, run, start) for part, start in ((purchases[:2], 0), (purchases[2:], 2)) for run in ("r1", "r2")]
+    for first, second in (batches[:2], batches[2:]):
+        maintain.apply_batch(spark, stored, first.unionByName(second), derived=("alerts",))
+    kept = layers.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA).drop("detected_at")
+    landed = bronze(spark, purchases, "r1").unionByName(bronze(spark, purchases, "r2"))
+    rebuilt = fraud.fraud_alerts(clean.clean_events(landed)).drop("detected_at")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rebuilt.collect()))

@@ -70,3 +70,15 @@ def test_preview_layer_orders_and_limits(spark):
     got = [r.n for r in reports.preview_layer(df, order_by=["n"], n=5).collect()]
     assert got == [0, 1, 2, 3, 4]
     assert reports.preview_layer(df, n=7).count() == 7
+
+
+def test_a_large_day_is_written_as_several_files(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("'r1' run_id", "date'2024-03-01' event_date", "sha2(cast(id as string), 256) text")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        layers.write_layer(rows, str(tmp_path), "events")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list(tmp_path.glob("events/run_id=r1/event_date=2024-03-01/*.parquet"))) > 2
