@@ -186,6 +186,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Repeated windows of ``docs`` (``row``, ``text``): ``row``, ``start`` and ``size`` in bytes."""
     runs = _runs(docs, length)
     pieces = runs.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
+    # Stored first, the counts leave Spark free to split the runs of a very common piece over tasks.
+    pieces = stored(pieces, "common-pieces")
     runs = stored(runs.join(pieces, "piece", "left_semi"), "shared-pieces")
     texts = runs.groupBy("piece", "run").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "count", "place")).alias("one"))
