@@ -26,7 +26,7 @@ SETTLED_BYTES = bytes(range(0xD4))
 #: Words of up to so many bytes are merged in one short array, longer ones with a heap.
 SHORT_WORD = 48
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: A pair of ids, and a rank with the id of the joined part, are each packed into one integer.
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1

@@ -31,7 +31,7 @@ CONTEXT_WORDS = 6
 REPORTING = {"said", "says", "called", "calls", "wrote", "writes", "quote", "quoted", "quotes",
              "word", "term", "insult", "slur"}
 OPENING, CLOSING = re.compile(r"[\"“„«‹]"), re.compile(r"[\"”“»›]")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 FEATURES = ("abuse", "misspelled", "quoted")
 
 
