@@ -25,8 +25,8 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 SETTLED_BYTES = bytes(range(0xD4))
 #: Words of up to so many bytes are merged in one short array, longer ones with a heap.
 SHORT_WORD = 48
-#: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+#: Distinct words that a worker remembers; as many older ones stay until they are due again.
+REMEMBERED_WORDS = 160_000
 #: A pair of ids, and a rank with the id of the joined part, are each packed into one integer.
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
@@ -43,12 +43,12 @@ def byte_letters() -> dict[int, str]:
 class _Words(dict):
     """Token ids by word, filled in as words are asked for."""
 
-    def __init__(self, merge):
+    def __init__(self, merge, older: dict[str, tuple[int, ...]]):
         super().__init__()
-        self.merge = merge
+        self.merge, self.older = merge, older
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self[word] = self.merge(word)
+        ids = self[word] = self.older.get(word) or self.merge(word)
         return ids
 
 
@@ -81,14 +81,14 @@ class BytePairCodec:
         self.normalizes = bool(spec.get("normalizer"))
         self.splitter = _word_pattern(spec["pre_tokenizer"])
         self.pattern = regex.compile(self.splitter)
-        self.words = _Words(self._merge)
+        self.words = _Words(self._merge, {})
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; a null text has none."""
         if not text:
             return []
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            self.words = _Words(self._merge, dict(self.words))
         if self.added_pattern is None or not self.added_pattern.search(text):
             return list(chain.from_iterable(map(self.words.__getitem__, self._split(text))))
         ids: list[int] = []
