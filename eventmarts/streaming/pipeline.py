@@ -1,11 +1,11 @@
 """Streams that keep clean events and derived tables current.
 
 Each micro-batch of bronze rows is merged into stored silver and the chosen
-derived tables are refreshed for what changed (``plans.maintain``). Because
-every step is an idempotent keyed replacement, the sink is effectively
-exactly-once: a batch replayed after a failure changes nothing, and a restart
-on the same checkpoint resumes where the last committed batch ended. Late
-events are never dropped; they simply touch older partitions.
+derived tables are refreshed for what changed (``plans.maintain``). What a
+batch changes is noted under its number in the stream's checkpoint folder
+before any table is touched, so a batch that was stopped anywhere is completed
+when the stream restarts there, and no batch counts twice. Late events are
+never dropped; they simply touch older partitions.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ def maintain_stream(records: DataFrame, run_id: str, tables: maintain.Tables, ch
     bronze = to_bronze(records, run_id)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        maintain.apply_batch(batch.sparkSession, tables, batch, derived)
+        maintain.apply_batch(batch.sparkSession, tables, batch, derived, folder=f"{checkpoint}/changes/{epoch_id}")
 
     writer = bronze.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from eventmarts import schemas
 from eventmarts.operators import clean, fraud, funnel, sessions
-from eventmarts.plans import builds, maintain
+from eventmarts.plans import builds, incremental, maintain
 from eventmarts.sources import layers, tables
 from eventmarts.streaming import ingest, pipeline
 from tests.helpers import spark_rows
-from tests.rows import bronze, event
+from tests.rows import bronze, bronze_at, event
 
 NO_DETECTED = [f.name for f in schemas.ALERT_SCHEMA.fields if f.name != "detected_at"]
 
@@ -182,3 +182,57 @@ def test_runs_with_the_same_events_keep_apart_alerts(spark, tmp_path):
     landed = bronze(spark, purchases, "r1").unionByName(bronze(spark, purchases, "r2"))
     rebuilt = fraud.fraud_alerts(clean.clean_events(landed)).drop("detected_at")
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_batch_stopped_in_every_write_is_completed(spark, tmp_path, monkeypatch):
+    derived = ("funnel", "hourly", "alerts", "sessions")
+    stored = maintain.Tables(str(tmp_path / "tables"))
+    first = bronze_at(spark, [
+        (0, 1, "2024-03-01T12:00:00", event("m1", "u1", "2024-03-01T11:00:00Z", amount=500.0, country="KR")),
+        (0, 2, "2024-03-01T12:00:00", event("m2", "u2", "2024-03-01T11:00:00Z", amount=490.0, country="KR")),
+    ])
+    # The event moves to another day and user.
+    second = bronze_at(spark, [
+        (0, 3, "2024-03-02T12:00:00", event("m1", "u3", "2024-03-02T11:00:00Z", amount=500.0, country="KR")),
+    ])
+    maintain.apply_batch(spark, stored, first, derived, folder=str(tmp_path / "changes/0"))
+
+    overwrite = incremental.overwrite_partitions
+    writes = {"done": 0, "stop_at": 1}
+
+    def stopping(content, path, partition_cols, touched):
+        writes["done"] += 1
+        if writes["done"] == writes["stop_at"]:
+            # The old files are gone and the new ones are not there yet.
+            overwrite(content.limit(0), path, partition_cols, touched)
+            raise InterruptedError(path)
+        overwrite(content, path, partition_cols, touched)
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", stopping)
+    for stop_at in range(1, 6):
+        writes.update(done=0, stop_at=stop_at)
+        with pytest.raises(InterruptedError):
+            maintain.apply_batch(spark, stored, second, derived, False, str(tmp_path / "changes/1"))
+    writes.update(done=0, stop_at=0)
+    maintain.apply_batch(spark, stored, second, derived, False, str(tmp_path / "changes/1"))
+    assert writes["done"] == 5
+
+    silver = clean.clean_events(first.unionByName(second))
+    assert spark_rows(maintain.read_silver(spark, stored)) == spark_rows(silver)
+    kept = maintain.read_stored(spark, stored.funnel, schemas.FUNNEL_SCHEMA)
+    assert spark_rows(kept) == spark_rows(funnel.funnel_mart(silver))
+    kept = maintain.read_stored(spark, stored.hourly, maintain.HOURLY_SCHEMA)
+    assert spark_rows(kept) == spark_rows(maintain.hourly_counts(silver))
+    kept = maintain.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA)
+    assert spark_rows(kept, NO_DETECTED) == spark_rows(fraud.fraud_alerts(silver), NO_DETECTED)
+    assert spark_rows(maintain.read_sessions(spark, stored)) == spark_rows(
+        sessions.session_summary(sessions.sessionize(silver))
+    )
+
+
+def test_repeated_batch_rewrites_no_partition(spark, tmp_path, monkeypatch):
+    stored = maintain.Tables(str(tmp_path))
+    landed = bronze(spark, [event("e1", "u1", "2024-03-01T10:00:00Z", amount=500.0, country="KR")])
+    maintain.apply_batch(spark, stored, landed, ("funnel", "alerts"))
+    monkeypatch.setattr(incremental, "overwrite_partitions", lambda *args: pytest.fail("rewritten"))
+    maintain.apply_batch(spark, stored, landed, ("funnel", "alerts"))
