@@ -41,7 +41,8 @@ def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("kafka_partition", "kafka_offset").alias("distinct_offsets"),
-            F.count_distinct("raw_json").alias("distinct_payloads"),
+            # Hashes, so that the shuffle does not carry whole payloads.
+            F.count_distinct(F.sha2("raw_json", 256)).alias("distinct_payloads"),
             F.min("kafka_timestamp").alias("first_kafka_timestamp"),
             F.max("kafka_timestamp").alias("last_kafka_timestamp"),
             F.max(F.struct(*clean.winner_order())).alias("_win"),

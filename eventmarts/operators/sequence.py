@@ -96,16 +96,3 @@ def running_counts(
     return local.join(offsets, [*keys, seg], "left").select(
         *cols, *[(F.col(f"_offset_{o}") + F.col(f"_within_{o}")).alias(o) for o in flags]
     )
-
-
-def running_count(
-    df: DataFrame,
-    keys,
-    order,
-    flag: str,
-    out: str,
-    time_col: str = "event_time",
-    segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
-) -> DataFrame:
-    """Add ``out``: how many rows up to and including this one have ``flag`` true."""
-    return running_counts(df, keys, order, {out: flag}, time_col, segment_seconds)

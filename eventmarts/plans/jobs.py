@@ -457,10 +457,3 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events encoded as keyed JSON broker records for the events topic."""
     return ingest.encode_events(silver(spark, tables_dir, shared=False))
-
-
-# Streaming jobs, run to completion over the topic table.
-STREAMING_JOBS = (
-    bronze_stream_ingest, streaming_silver_ingest, streaming_hourly_event_counts,
-    streaming_fraud_alerts, streaming_funnel_counts, streaming_session_windows,
-)

@@ -96,7 +96,5 @@ CASE_OUTCOME_SCHEMA = _fields([
     ("outcome", S), ("reviewer_note", S),
 ])
 
-RUN_MAPPING_SCHEMA = _fields([("run_id", S), ("snapshot_date", DT)])
-
 # Verdicts that mean the purchase was fraud.
 FRAUD_OUTCOMES = ("confirmed_fraud", "chargeback")
