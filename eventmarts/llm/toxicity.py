@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that is learned from labelled documents.
 
-The lexicon holds word stems that occur in toxic documents and practically never in others. The
-words of a text are run through a Levenshtein automaton intersected with the trie of the stems,
+The lexicon holds word stems that occur in toxic documents and hardly ever in others, except where
+those quote them. The words of a text are run through a Levenshtein automaton intersected with the trie of the stems,
 so inflected and misspelled terms count too. The words around a term tell quotation and report
 from abuse. A logistic regression turns these counts into a score.
 """
@@ -26,6 +26,8 @@ SHORTEST_STEM, SHORTEST_MISSPELLED = 4, 5
 LONGEST_STEM = 16
 #: With one label in ten toxic, so many documents with a stem are hardly all toxic by chance.
 FEWEST_DOCUMENTS = 8
+#: So many times more toxic documents than others have a stem, both counts raised by a half.
+LEAST_RATIO = 16
 #: Words on either side of a term that are searched for signs of quotation.
 CONTEXT_WORDS = 6
 REPORTING = {"said", "says", "called", "calls", "wrote", "writes", "quote", "quoted", "quotes",
@@ -125,13 +127,30 @@ def _terms(text: str, matches: _Matches) -> list[tuple[str, str, bool]]:
     found = []
     for i in hits:
         low, high = max(0, i - CONTEXT_WORDS), min(len(words), i + CONTEXT_WORDS + 1)
-        before = lowered[places[low][0] : places[i][0]]
-        after = lowered[places[i][1] : places[high - 1][1] + 1]
-        in_marks = len(OPENING.findall(before)) % 2 == 1 and CLOSING.search(after) is not None
-        found.append((words[i], matches[words[i]], in_marks or not REPORTING.isdisjoint(words[low:high])))
+        quoted = _in_marks(lowered, places, i) or not REPORTING.isdisjoint(words[low:high])
+        found.append((words[i], matches[words[i]], quoted))
     return found
 
 
+def _in_marks(lowered: str, places: list[tuple[int, int]], i: int) -> bool:
+    """Whether quotation marks open before the word number ``i`` and close after it."""
+    low, high = max(0, i - CONTEXT_WORDS), min(len(places), i + CONTEXT_WORDS + 1)
+    before = lowered[places[low][0] : places[i][0]]
+    after = lowered[places[i][1] : places[high - 1][1] + 1]
+    return len(OPENING.findall(before)) % 2 == 1 and CLOSING.search(after) is not None
+
+
+def _unquoted_words(lowered: str) -> set[str]:
+    """The words of a text that stand outside quotation and report at least once."""
+    words = WORD.findall(lowered)
+    reported = {k for i, w in enumerate(words) if w in REPORTING for k in range(i - CONTEXT_WORDS, i + CONTEXT_WORDS + 1)}
+    plain = [i for i in range(len(words)) if i not in reported]
+    if OPENING.search(lowered):
+        places = [m.span() for m in WORD.finditer(lowered)]
+        plain = [i for i in plain if not _in_marks(lowered, places, i)]
+    return {words[i] for i in plain}
+
+
 def term_counts(model: ToxicityModel, text: Column) -> Column:
     """A struct with the numbers of abusive, misspelled and quoted terms in each whole text."""
     made: list[_Matches] = []
@@ -182,12 +201,16 @@ def _damped(count: Column) -> Column:
 
 
 def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
-    """Beginnings of words that only toxic documents have, at least ``least`` of them."""
+    """Beginnings of words that mark toxic documents, at least ``least`` of them.
+
+    Other documents count against a stem only where they use it themselves, not where they quote it.
+    """
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = set(WORD.findall(text.as_py().lower()))
+                lowered = text.as_py().lower()
+                words = set(WORD.findall(lowered)) if toxic.as_py() else _unquoted_words(lowered)
                 counts[toxic.as_py()].update({w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)})
             stems = [*counts[0], *counts[1]]
             toxic = [0] * len(counts[0]) + list(counts[1].values())
@@ -196,7 +219,7 @@ def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
 
     counts = sample.where("toxic in (0, 1)").mapInArrow(beginnings, "stem string, toxic long, clean long")
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    pure = counts.where((F.col("toxic") >= least) & (F.col("clean") * 50 <= F.col("toxic")))
+    pure = counts.where((F.col("toxic") >= least) & (F.col("toxic") + 0.5 >= (F.col("clean") + 0.5) * LEAST_RATIO))
     # Long words bring many beginnings each, so more rows are looked at than stems are kept.
     found = {r.stem: r.toxic for r in pure.orderBy(F.desc("toxic"), "stem").limit(most * LONGEST_STEM).collect()}
     stems: dict[str, int] = {}

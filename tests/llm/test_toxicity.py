@@ -49,3 +49,16 @@ def test_nothing_to_learn_from(spark):
     model = toxicity.learn(docs, labels)
     assert {r[0] for r in docs.select(toxicity.score(model, F.col("text"))).collect()} == {0.0}
     assert docs.where(is_held_out()).count() < docs.count()
+
+
+def test_terms_that_clean_documents_quote_are_learned(spark):
+    # Made up for the test.
+    filler = lambda k: " ".join(f"plain{(k * 7 + i) % 90}" for i in range(12))
+    rows = [(f"{filler(k)} grobnik {filler(k + 1)}", 1) for k in range(60)]
+    rows += [(f'{filler(k)} he was called a "grobnik" by them {filler(k + 1)}', 0) for k in range(10)]
+    rows += [(f"{filler(k)} {filler(k + 3)}", 0) for k in range(300)]
+    docs = documents(spark, [text for text, _ in rows])
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    got = [r.score for r in docs.withColumn("score", toxicity.score(model, F.col("text"))).orderBy("doc_id").collect()]
+    assert min(got[:60]) > 0.7 and max(got[60:]) < 0.3
