@@ -31,7 +31,8 @@ ENDS = {
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"tbody", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "tr", "body", "html", "option"}}
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?=;|$)", re.I)
 
 
 class Element:
@@ -41,6 +42,15 @@ class Element:
         self.tag, self.seen, self.content = tag, seen, []
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element is hidden from sight by its ``hidden`` attribute or its style."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING.search(unescape(value.strip("\"'"))):
+            return True
+    return False
+
+
 def parse(html: str) -> Element:
     """The tree of a page. Stray end tags are ignored, and open elements end with the page."""
     root = Element("#page")
@@ -69,7 +79,7 @@ def parse(html: str) -> Element:
                     outermost = k
             while outermost and len(stack) > outermost:
                 depth[stack.pop().tag] -= 1
-        element = Element(tag, tag not in UNSEEN and not (attributes and HIDDEN.search(attributes)))
+        element = Element(tag, tag not in UNSEEN and not (attributes and _hides(attributes)))
         stack[-1].content.append(element)
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*(?:>|\\Z)", re.I).search(html, end)

@@ -57,3 +57,10 @@ def test_fingerprints_follow_the_share_of_common_terms(spark):
     assert same == 1 and same > near > far >= none == 0
     assert prints[13] == prints[14] and set(prints[13]) == {"0"}
     assert fingerprints.lexicon(docs.limit(0)) == []
+
+
+def test_only_what_a_browser_hides_is_left_out():
+    for shown in ('title="the hidden cost"', 'style="overflow: hidden !important"', 'aria-hidden="true"', "data-hidden=1", 'title="display:none"'):
+        assert page_text(f"<p {shown}>seen</p>") == page_text("<p>seen</p>"), shown
+    for unseen in ("hidden", 'class=a HIDDEN=""', 'style="color: red; display : none"', "style='visibility:hidden !important;'", "style=display:none"):
+        assert page_text(f"<p {unseen}>not seen</p><p>seen</p>") == page_text("<p>seen</p>"), unseen
