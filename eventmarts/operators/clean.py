@@ -35,18 +35,24 @@ REASONS = (
 
 
 def is_json_object(raw: Column, parsed: Column) -> Column:
-    """Whether the text is one JSON object.
+    """Whether the text is one JSON object, with nothing but white space around it.
 
     ``from_json`` flags a row as corrupt both for malformed text and for a
-    field of the wrong type, so only flagged rows are re-checked with the
-    variant parser. Both parsers stop after the first value. As the first
-    element of an array of two, the text must end where its object ends.
+    field of the wrong type, so flagged rows are read once more as names and
+    texts, which takes any type and repeated names. The parser stops after the
+    first value. As the first element of an array of two, the text must end
+    where its object ends; a text that closes the array itself has the same
+    length without the second element.
     """
     starts_object = raw.rlike(r"^\s*\{")
     alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2
-    clean_parse = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    well_formed = F.when(clean_parse, F.lit(True)).otherwise(F.try_parse_json(raw).isNotNull())
-    return F.coalesce(starts_object & alone & well_formed, F.lit(False))
+    closes_nothing = F.when(
+        F.contains(raw, F.lit("]")), F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    ).otherwise(F.lit(True))
+    well_formed = F.when(parsed["_corrupt_record"].isNull(), parsed.isNotNull()).otherwise(
+        F.from_json(raw, T.MapType(T.StringType(), T.StringType()), _JSON_OPTIONS).isNotNull()
+    )
+    return F.coalesce(starts_object & alone & closes_nothing & well_formed, F.lit(False))
 
 
 def parse_events(bronze: DataFrame) -> DataFrame:
@@ -55,24 +61,19 @@ def parse_events(bronze: DataFrame) -> DataFrame:
     Adds ``_is_object`` (the payload is one JSON object); fields of any other
     payload are NULL. ``event_time`` is NULL unless it is ISO-8601 text.
     """
-    raw = F.col("raw_json")
-    parsed = F.from_json(raw, _PARSE_SCHEMA, _JSON_OPTIONS)
-    # The one-element generator keeps the optimizer from pushing filters on
-    # parsed fields below the parse, which would run from_json once per use.
-    staged = bronze.select(
-        "run_id", "topic", "partition", "offset", "kafka_timestamp", "message_key",
-        "raw_json", F.inline(F.array(F.struct(parsed.alias("_p")))),
-    )
+    columns = ["run_id", "topic", "partition", "offset", "kafka_timestamp", "message_key", "raw_json"]
+    # The one-element generators keep the optimizer from pushing filters on
+    # parsed fields below the parse, which would then run once per use.
+    parsed = F.from_json(F.col("raw_json"), _PARSE_SCHEMA, _JSON_OPTIONS)
+    staged = bronze.select(*columns, F.inline(F.array(F.struct(parsed.alias("_p")))))
     obj = is_json_object(F.col("raw_json"), F.col("_p"))
+    time = parse_iso_timestamp(F.col("_p.event_time")).alias("_time")
+    staged = staged.select(*columns, "_p", F.inline(F.array(F.struct(obj.alias("_is_object"), time))))
     fields = [F.when(F.col("_is_object"), F.col("_p")[n]).alias(n) for n in PAYLOAD_FIELDS]
-    return (
-        staged.withColumn("_is_object", obj)
-        .select(
-            "run_id", "topic", "partition", "offset", "kafka_timestamp", "message_key",
-            "raw_json", "_is_object", *fields,
-        )
-        .withColumn("event_time_text", F.col("event_time"))
-        .withColumn("event_time", parse_iso_timestamp(F.col("event_time_text")))
+    return staged.select(*columns, "_is_object", *fields, "_time").select(
+        *columns, "_is_object", *[c for c in PAYLOAD_FIELDS if c != "event_time"],
+        F.col("event_time").alias("event_time_text"),
+        F.when(F.col("_is_object"), F.col("_time")).alias("event_time"),
     )
 
 

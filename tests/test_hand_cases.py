@@ -239,3 +239,28 @@ def test_any_number_of_rule_profiles(spark):
     got = fraud.fraud_alerts_for_profiles(events, profiles).groupBy("profile").count().collect()
     n_country = sum(r.rule_name == "country_changed_purchase" for r in fraud.fraud_alerts(events).collect())
     assert {r.profile: r["count"] for r in got} == {f"p{i}": 8 - n_country * (i % 2) for i in range(1500)}
+
+
+def test_only_single_json_objects_are_read(spark):
+    # Payloads deliberately corrupted for the test.
+    good = ['{"a":1}', '{"a":1,"a":2,"amount":"x"}', ' {"a":[1,{"b":"]"}]} ', '{"amount":{"q":1,"q":2}}', "{}"]
+    bad = [
+        '{"a":1} x', '{"a":1},0]', '{"a":1},0],{}', '[{"a":1}]', "{'a':1}", '{"a":"\x01"}', '{"a":NaN}', '{"a":1',
+        "", None, '{"a":1}{"b":2}', '{"amount":"x","b":tru}', '{"amount":"5","a\\q":1}', '{"a":1,}', '{"a":01}',
+        "null", '{"amount":"a"} null',
+    ]
+    parsed = clean.parse_events(bronze(spark, good + bad)).orderBy("offset").collect()
+    assert [r._is_object for r in parsed] == [True] * len(good) + [False] * len(bad)
+
+
+def test_message_with_a_repeated_unknown_field_and_a_text_amount_is_kept(spark):
+    text = ('{"event_id":"e1","event_time":"2024-03-01T10:00:00Z","event_type":"purchase","user_id":"u1",'
+            '"session_id":"s1","extra":1,"extra":2,"amount":"12.50"}')
+    kept = clean.clean_events(bronze(spark, [text])).collect()
+    assert [(r.event_id, r.amount) for r in kept] == [("e1", None)]
+
+
+def test_payload_is_parsed_once(spark):
+    plan = clean.clean_events(bronze(spark, [FRAUD_CASE[0]]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("event_time,StringType") <= 1
+    assert plan.count(",0]") == 1

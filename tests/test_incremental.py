@@ -1,5 +1,6 @@
 """Streams and batch upserts end equal to a full rebuild, whatever the batching."""
 
+import datetime
 import os
 import tempfile
 
@@ -236,3 +237,18 @@ def test_repeated_batch_rewrites_no_partition(spark, tmp_path, monkeypatch):
     maintain.apply_batch(spark, stored, landed, ("funnel", "alerts"))
     monkeypatch.setattr(incremental, "overwrite_partitions", lambda *args: pytest.fail("rewritten"))
     maintain.apply_batch(spark, stored, landed, ("funnel", "alerts"))
+
+
+def test_filter_on_ten_thousand_partitions_selects_and_prunes(spark, tmp_path):
+    rows = [(1, "a", None), (2, "a", "2024-03-01"), (3, "b", "2024-03-01"), (4, None, "2024-03-02")]
+    stored = spark.createDataFrame(rows, "n int, run_id string, day string").select(
+        "n", "run_id", F.col("day").cast("date").alias("day"))
+    stored.write.partitionBy("run_id", "day").parquet(f"{tmp_path}/table")
+    first = datetime.date(2024, 3, 1)
+    parts = [("a", None), (None, datetime.date(2024, 3, 2)), ("b", first)]
+    parts += [(f"run{i % 100}", first + datetime.timedelta(i // 100)) for i in range(10_000)]
+    found = spark.read.schema(stored.schema).parquet(f"{tmp_path}/table").where(
+        incremental.partition_filter(["run_id", "day"], parts))
+    assert sorted(r.n for r in found.collect()) == [1, 3, 4]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
