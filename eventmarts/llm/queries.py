@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmarts.llm import (
-    byte_pairs, decontamination, near_duplicates, page_text, repeated_text, shards, token_counts, toxicity,
+    byte_pairs, decontamination, fill_in_middle, near_duplicates, page_text, personal_data, repeated_text, shards,
+    source_divergence, token_counts, toxicity,
 )
 from eventmarts.llm.common import table
 
@@ -85,6 +86,36 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract_text(table(spark, tables_dir, "pages"))
 
 
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every two sources of a language lie apart in their words, and the words that mark each source."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how often each plain kind occurs."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda span: span["kind"].isin(*personal_data.PLAIN_KINDS))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to have its middle filled in, with digests of the result and of the text restored."""
+    rows = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    cut = F.col("form") != "plain"
+    return rows.select(
+        "doc_id", F.char_length("text").cast("long").alias("n"), "form",
+        F.when(cut, F.col("first")).alias("prefix_chars"), F.when(cut, F.col("second") - F.col("first")).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
 def is_held_out() -> Column:
     """Whether a document's labels are kept for measuring instead of learning."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
