@@ -99,8 +99,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.PLAIN_KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.PLAIN_KINDS)
     return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
 

@@ -1,7 +1,8 @@
+import hashlib
 import random
 import re
 
-from eventmarts.llm import personal_data
+from eventmarts.llm import personal_data, queries
 from tests.llm.rows import ODD_TEXTS, documents
 
 PLAIN = {
@@ -54,3 +55,15 @@ def test_odd_rows_and_very_long_runs(spark):
     assert len(rows) == len(texts)
     assert sum(len(r.spans) for r in rows) == 50_000
     assert personal_data.find_personal_data(documents(spark, texts).limit(0)).collect() == []
+
+
+def test_report_lists_the_places_of_all_kinds(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    documents(spark, ["mail a@b.org or +49 30 1234567, then c@d.org, GB82 WEST 1234 5698 7654 32", None]).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    first, second = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    plain = "email:5:12,email:37:44,phone:16:30"
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (2, 0, 0, 1)
+    assert first.base_sha256 == hashlib.sha256(plain.encode()).hexdigest()
+    assert first.spans == plain + ",iban:46:73"
+    assert (second.n_email, second.base_sha256, second.spans) == (0, hashlib.sha256(b"").hexdigest(), "")
