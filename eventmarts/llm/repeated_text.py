@@ -11,6 +11,8 @@ suffixes are brought together by content first:
 3. What is left are runs at the edges of repeated passages. Their windows are suffix-sorted in
    small groups: prefix polynomial hashes and a binary search give the common extension of two
    suffixes, a merge sort orders them, and equal neighbours are verified byte by byte.
+4. The runs around a very common passage are dealt to several such groups. One window of each
+   kind then stands for its group: those with a hash that other groups have too are sorted again.
 """
 
 from collections.abc import Iterator
@@ -33,9 +35,11 @@ UNBASE = np.uint64(pow(int(BASE), -1, 2**64))
 PLACE = np.uint64((1 << 24) - 1)
 #: Longer texts are worked on in parts of so many bytes, and groups are sorted in batches as large.
 PART_BYTES = 1_000_000
+#: Of the runs around one piece, about so many are sorted together.
+GROUP_RUNS = 2_000
 
 
-@lru_cache(maxsize=None)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     one = np.ones(1, np.uint64)
     return tuple(np.cumprod(np.concatenate([one, np.full(size, b, np.uint64)])) for b in (BASE, UNBASE))
@@ -135,8 +139,8 @@ def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, gr
     return starts
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
-    """Which of the windows at ``starts`` equal another of their group, byte for byte."""
+def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the windows at ``starts`` equal another of their group, byte for byte, and one of each kind."""
     order = np.argsort(groups, kind="stable")
     groups, hashes = groups[order], PrefixHashes(data)
     ordered = sort_suffixes(data, hashes, starts[order], groups, length)
@@ -146,7 +150,7 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, l
     verified = [part[(windows[ordered[part]] == windows[ordered[part + 1]]).all(axis=1)]
                 for part in np.array_split(same, len(same) // 10_000 + 1)]
     places = np.concatenate(verified)
-    return np.isin(starts, np.concatenate([ordered[places], ordered[places + 1]]))
+    return np.isin(starts, np.concatenate([ordered[places], ordered[places + 1]])), ~np.isin(starts, ordered[places + 1])
 
 
 RUN = "row long, start int, count int, piece long, place int, run long"
@@ -193,20 +197,36 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "count", "place")).alias("one"))
     texts = stored(texts, "run-texts")
     whole = runs.join(texts.where("copies > 1").select("piece", "run"), ["piece", "run"], "left_semi")
-    several = texts.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
-    unsure = texts.join(several, "piece", "left_semi").select("one.*", "copies")
+    several = texts.groupBy("piece").agg(F.ceil(F.count("*") / GROUP_RUNS).cast("int").alias("parts"), F.count("*").alias("n"))
+    unsure = texts.join(several.where("n > 1"), "piece").select("one.*", "copies", "parts")
     size = (F.col("count") + length - 1).alias("size")
     return whole.select("row", "start", size).unionByName(_edge_spans(docs, unsure, length))
 
 
+SPANS = "row long, start int, size int, window long, known boolean"
+CUTS = "group long, row long, start int, count int, place int, copies long, parts int, bytes binary"
+
+
 def _edge_spans(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
     """Repeated windows of runs that occur once but share their piece with other runs."""
-    wanted = unsure.groupBy("row").agg(F.collect_list(F.struct("start", "count", "place", "copies")).alias("runs"))
+    found = stored(_sorted_groups(_cuts(docs, unsure, length), length), "edge-spans")
+    # Windows that stand for a part of a large group have a hash. What only one part has is not repeated.
+    standing = found.where("window is not null")
+    shared = stored(standing.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "shared-windows")
+    standing = standing.join(shared, "window", "left_semi")
+    single = standing.select("row", "start", F.lit(1).alias("count"), F.lit(0).alias("place"),
+                             F.when(F.col("known"), 2).otherwise(1).cast("long").alias("copies"), F.lit(1).alias("parts"))
+    across = _sorted_groups(_cuts(docs, single, length), length)
+    return found.where("window is null").unionByName(across).select("row", "start", "size")
+
+
+def _cuts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of ``runs``, each cut where the piece's place in the window passes a multiple of the slack."""
+    fields = F.struct("start", "count", "place", "copies", "parts")
+    wanted = runs.groupBy("row").agg(F.collect_list(fields).alias("runs"))
     texts = docs.select("row", "text").join(wanted.hint("shuffle_hash"), "row")
-    schema = "group long, row long, start int, count int, place int, copies long, bytes binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each run cut where the piece's place in the window passes a multiple of the slack."""
         for batch in batches:
             for row, text, runs in zip(batch["row"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
                 data, found = text.as_buffer().to_pybytes(), []
@@ -215,14 +235,21 @@ def _edge_spans(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
                     while first >= last:
                         low = max(last, first // SLACK * SLACK)
                         start, count = r["start"] + r["place"] - first, first - low + 1
-                        found.append((start, count, first, r["copies"], data[start : start + count - 1 + length]))
+                        found.append((start, count, first, r["copies"], r["parts"], data[start : start + count - 1 + length]))
                         first = low - 1
                 if found:
                     yield _pieces(row, found, length)
 
-    groups = texts.mapInArrow(_gathered(cut, schema), schema)
-    groups = groups.repartition("group").sortWithinPartitions("group")
-    spans = "row long, start int, size int"
+    return texts.mapInArrow(_gathered(cut, CUTS), CUTS)
+
+
+def _sorted_groups(cuts: DataFrame, length: int) -> DataFrame:
+    """Spans of the windows that another cut of their group repeats.
+
+    A group of several parts also returns one window of each kind, with its hash and whether it is
+    ``known`` to be repeated.
+    """
+    groups = cuts.repartition("group").sortWithinPartitions("group")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -241,27 +268,33 @@ def _edge_spans(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
         if held:
             yield from _compared(pa.Table.from_batches(held), length)
 
-    return groups.mapInArrow(compare, spans)
+    return groups.mapInArrow(compare, SPANS)
 
 
 def _pieces(row: int, found: list[tuple], length: int) -> pa.RecordBatch:
-    """Cut runs with the hash of the bytes that all windows of such a cut have in common."""
-    start, count, place, copies, texts = zip(*found)
-    sizes = np.array([len(t) for t in texts])
+    """Cut runs with the hash of the bytes that all windows of such a cut have in common.
+
+    Runs dealt to parts also differ in the part, which follows from their row and start.
+    """
+    start, count, place, copies, parts, texts = zip(*found)
+    sizes, dealt = np.array([len(t) for t in texts]), np.array(parts)
     hashes = PrefixHashes(np.frombuffer(b"".join(texts), np.uint8))
     step = np.array(place) // SLACK
     common = np.cumsum(sizes) - sizes + np.array(place) - step * SLACK
     group = hashes.mixed(common, length - SLACK + 1).view(np.int64) + step
+    part = (np.int64(row) ^ np.array(start) * np.int64(0x9E3779B1)) % dealt
     return pa.RecordBatch.from_arrays(
-        [pa.array(group), pa.array(np.full(len(found), row)), pa.array(start, pa.int32()), pa.array(count, pa.int32()),
-         pa.array(place, pa.int32()), pa.array(copies, pa.int64()), pa.array(texts, pa.binary())],
-        ["group", "row", "start", "count", "place", "copies", "bytes"])
+        [pa.array(group + part * np.int64(0x2545F4914F6CDD1D)), pa.array(np.full(len(found), row)), pa.array(start, pa.int32()),
+         pa.array(count, pa.int32()), pa.array(place, pa.int32()), pa.array(copies, pa.int64()), pa.array(parts, pa.int32()),
+         pa.array(texts, pa.binary())],
+        ["group", "row", "start", "count", "place", "copies", "parts", "bytes"])
 
 
 def _compared(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of the windows that another run of the same group repeats."""
+    """What ``_sorted_groups`` returns, for complete groups."""
     _, number, members = np.unique(rows["group"].to_numpy(), return_inverse=True, return_counts=True)
-    rows, number = rows.filter(pa.array(members[number] > 1)), number[members[number] > 1]
+    useful = (members[number] > 1) | (rows["parts"].to_numpy() > 1)
+    rows, number = rows.filter(pa.array(useful)), number[useful]
     if not rows.num_rows:
         return
     texts = rows["bytes"].to_pylist()
@@ -270,16 +303,26 @@ def _compared(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     owner = np.repeat(np.arange(len(count)), count)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     starts = (np.cumsum(sizes) - sizes)[owner] + nth
+    row, start = rows["row"].to_numpy()[owner], rows["start"].to_numpy()[owner] + nth
     # Equal windows hold their piece in the same place.
     place = rows["place"].to_numpy()[owner] - nth
-    repeated = repeated_windows(data, starts, number[owner] * length + place, length)
+    repeated, one_of_each = repeated_windows(data, starts, number[owner] * length + place, length)
+    known = repeated | (rows["copies"].to_numpy()[owner] > 1)
+    standing = one_of_each & (rows["parts"].to_numpy()[owner] > 1)
+    if standing.any():
+        windows = PrefixHashes(data).mixed(starts[standing], length).view(np.int64)
+        yield _found(row[standing], start[standing], np.full(len(windows), length), windows, known[standing])
     repeated &= rows["copies"].to_numpy()[owner] == 1  # the others are known to be repeated
     begins = np.flatnonzero(repeated & ~np.concatenate([[False], repeated[:-1] & (owner[1:] == owner[:-1])]))
     ends = np.flatnonzero(repeated & ~np.concatenate([repeated[1:] & (owner[1:] == owner[:-1]), [False]]))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(rows["row"].to_numpy()[owner[begins]]),
-         pa.array((rows["start"].to_numpy()[owner[begins]] + nth[begins]).astype(np.int32)),
-         pa.array((ends - begins + length).astype(np.int32))], ["row", "start", "size"])
+    yield _found(row[begins], start[begins], ends - begins + length)
+
+
+def _found(row: np.ndarray, start: np.ndarray, size: np.ndarray, window=None, known=None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(row), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
+         pa.nulls(len(row), pa.int64()) if window is None else pa.array(window),
+         pa.nulls(len(row), pa.bool_()) if known is None else pa.array(known)], ["row", "start", "size", "window", "known"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, carried: tuple[str, ...] = ()) -> DataFrame:

@@ -37,6 +37,19 @@ def test_removed_bytes_equal_brute_force(spark, seed):
     assert [got[i] for i in range(len(texts))] == brute_force(texts, 100)
 
 
+@pytest.mark.parametrize("group_runs", [1, 4])
+def test_passages_with_many_neighbours_are_sorted_in_parts(spark, monkeypatch, group_runs):
+    monkeypatch.setattr(repeated_text, "GROUP_RUNS", group_runs)
+    rng = random.Random(group_runs)
+    piece = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    passage, ends = piece(150), [piece(70) for _ in range(6)]
+    texts = [piece(rng.randint(0, 80)) + rng.choice(ends)[-rng.randint(1, 70):] + passage + rng.choice(ends)[:rng.randint(1, 70)]
+             + piece(rng.randint(0, 80)) for _ in range(90)]
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in
+           repeated_text.remove_repeats(documents(spark, texts), 100).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts, 100)
+
+
 def test_suffixes_are_sorted_within_groups():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
