@@ -21,13 +21,16 @@ from eventmarts.operators import (
     funnel,
     model,
     outcomes,
+    payload_schema,
     quality,
+    related_products,
     reports,
     runs,
     sessions,
     shop,
+    stream_latency,
 )
-from eventmarts.plans import builds, maintain
+from eventmarts.plans import builds, dashboard, erasure, maintain, stored_reports
 from eventmarts.plans.streams import (
     bronze_stream_ingest,
     streaming_fraud_alerts,
@@ -148,6 +151,17 @@ def bronze_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bronze_tail(tables.read_raw_events(spark, tables_dir))
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field names and value types that payloads really carry, per run, with first and last arrival."""
+    return payload_schema.payload_schema_drift(clean.parse_events(bronze(spark, tables_dir)))
+
+
+def stream_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each micro-batch of the cleaning stream and their delay from broker to clean table."""
+    return stream_latency.stream_latency_report(
+        tables.read_topic_records(spark, tables_dir), tables.read_stream_commits(spark, tables_dir))
+
+
 # Single-run reports -----------------------------------------------------------
 
 def latest_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +275,11 @@ def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.top_active_users(silver(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every product, the other products that most of its buyers bought too."""
+    return related_products.products_bought_together(silver(spark, tables_dir, shared=False), k)
+
+
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time and events from each buyer's first activity to the first purchase."""
     return shop.time_to_first_purchase(silver(spark, tables_dir))
@@ -427,6 +446,26 @@ def run_build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.build_runs(spark, bronze(spark, tables_dir), root)
 
 
+def user_data_erasure(spark: SparkSession, tables_dir: str, user_ids=("user_7",)) -> DataFrame:
+    """Store all layers of every run in a fresh folder and erase the users there; report what went."""
+    root = scratch_folder(spark, "erasure-layers")
+    erasure.store_layers(spark, bronze(spark, tables_dir), tables.read_case_outcomes(spark, tables_dir), root)
+    return erasure.erase_users(spark, root, user_ids)
+
+
+def run_validation_report(spark: SparkSession, tables_dir: str, root: str = None, **options) -> DataFrame:
+    """Funnel, alert, user and coverage reports of each run in long form, from layers stored under ``root``."""
+    root = root or scratch_folder(spark, "run-layers")
+    return stored_reports.run_validation_report(spark, bronze(spark, tables_dir), root, **options)
+
+
+def dashboard_export(spark: SparkSession, tables_dir: str, target: str = None, root: str = None, **options) -> DataFrame:
+    """Write the four dashboard files into ``target`` from layers stored under ``root``; report their content."""
+    root, target = root or scratch_folder(spark, "run-layers"), target or scratch_folder(spark, "dashboard")
+    registry = tables.read_run_registry(spark, tables_dir)
+    return dashboard.dashboard_export(spark, registry, bronze(spark, tables_dir), root, target, **options)
+
+
 def _upserted(spark: SparkSession, tables_dir: str, derived, name: str):
     """Landed messages merged in four arrival-time batches into a fresh folder."""
     raw = bronze(spark, tables_dir)

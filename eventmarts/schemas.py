@@ -96,5 +96,11 @@ CASE_OUTCOME_SCHEMA = _fields([
     ("outcome", S), ("reviewer_note", S),
 ])
 
+# Offsets that each micro-batch of the cleaning stream read, one row per topic partition.
+STREAM_COMMIT_SCHEMA = _fields([
+    ("batch_id", L), ("topic", S), ("partition", I), ("first_offset", L),
+    ("last_offset", L), ("committed_at", TS),
+])
+
 # Verdicts that mean the purchase was fraud.
 FRAUD_OUTCOMES = ("confirmed_fraud", "chargeback")

@@ -155,3 +155,39 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def stage_csv(df: DataFrame, name: str) -> str:
+    """``df`` as one CSV file with a header in a new folder of the shared scratch space; returns its path.
+
+    All rows go through one task, so this is for report-sized exports.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, name)
+    export_csv(df, folder, single_file=True)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "part-*.csv")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.globStatus(path)[0].getPath().toString()
+
+
+def publish_files(spark: SparkSession, staged: dict, folder: str) -> None:
+    """Put staged files (target name to path) into ``folder``, each replacing its earlier version whole.
+
+    The files are copied into the folder first, under hidden names, and only
+    then renamed, so that nothing that can fail for long happens in between.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(folder)
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(target)
+    suffix = os.path.basename(scratch_folder(spark, "export"))
+    hidden = {name: hadoop.Path(target, f".{name}.{suffix}") for name in staged}
+    for name, path in staged.items():
+        source = hadoop.Path(path)
+        hadoop.FileUtil.copy(source.getFileSystem(conf), source, fs, hidden[name], False, conf)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    for name, path in hidden.items():
+        files.rename(path, hadoop.Path(target, name), overwrite)

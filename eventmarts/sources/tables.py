@@ -43,3 +43,6 @@ def read_rule_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_case_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_outcomes", schemas.CASE_OUTCOME_SCHEMA)
 
+
+def read_stream_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stream_commits", schemas.STREAM_COMMIT_SCHEMA)
