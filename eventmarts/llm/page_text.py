@@ -17,8 +17,9 @@ MARKUP = re.compile(
 #: Elements without content, and those whose content is not markup.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
-#: Elements that a browser does not show.
-UNSEEN = frozenset("head script style template noscript iframe object svg math datalist".split())
+#: Elements that a browser does not show. Formulas and the labels of drawings are shown, their descriptions are not.
+UNSEEN = frozenset("""head script style template noscript iframe object datalist
+title desc metadata defs annotation annotation-xml""".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure".split())
 LINES = frozenset("""address article aside body dd details dialog div dt fieldset figcaption footer form header hr html
 li main menu nav option search section summary tr caption legend""".split())
@@ -36,10 +37,11 @@ HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s
 
 
 class Element:
-    __slots__ = ("tag", "seen", "content")
+    __slots__ = ("tag", "seen", "content", "lines")
 
     def __init__(self, tag: str, seen: bool = True):
         self.tag, self.seen, self.content = tag, seen, []
+        self.lines: list[str] = []  # of a table, once it is laid out
 
 
 def _hides(attributes: str) -> bool:
@@ -138,8 +140,7 @@ class _Layout:
 
 
 def render(element: Element) -> str:
-    """The visible text below an element. Nested elements are walked without recursion, except
-    that a table's cells are rendered on their own first."""
+    """The visible text below an element, whose tables are laid out already."""
     out, lists = _Layout(), []
     todo: list = [(element, False)]
     preformatted = 0
@@ -163,8 +164,8 @@ def render(element: Element) -> str:
             continue
         if tag in BLOCKS:
             out.end(blank=tag in PARAGRAPHS and not lists)
-        if tag == "table" and element is not node:
-            for line in _table(node):
+        if tag == "table":
+            for line in node.lines:
                 out.line.append(line)
                 out.end()
             out.end(blank=True)
@@ -176,7 +177,7 @@ def render(element: Element) -> str:
                 lists[-1] += 1
             marker = f"{lists[-1]}." if lists and lists[-1] else "-"
             out.line.append("  " * max(0, len(lists) - 1) + marker + " ")
-        elif tag in ("td", "th") and out.line:
+        elif tag in ("td", "th", "text") and out.line:
             out.space = True
         preformatted += tag == "pre"
         todo.append((node, True))
@@ -185,6 +186,20 @@ def render(element: Element) -> str:
     return "\n".join(out.lines).strip("\n")
 
 
+def _lay_out_tables(root: Element) -> None:
+    """Lays out all visible tables below ``root``, inner ones before those around them."""
+    tables, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Element) and node.seen:
+            if node.tag == "table":
+                tables.append(node)
+            todo.extend(node.content)
+    for table in reversed(tables):
+        table.lines = _table(table)
+        table.content = []
+
+
 def _table(table: Element) -> list[str]:
     """Lines of a table: cells stand in columns, and a cell's own lines are joined by spaces."""
     rows, loose, todo = [], [], list(reversed(table.content))
@@ -216,7 +231,11 @@ def _wrapped(*content) -> Element:
 
 def page_text(html: str | None) -> str | None:
     """The visible text of a page; a null page has none, an empty page has an empty text."""
-    return None if html is None else render(parse(html))
+    if html is None:
+        return None
+    root = parse(html)
+    _lay_out_tables(root)
+    return render(root)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

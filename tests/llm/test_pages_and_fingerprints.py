@@ -25,6 +25,25 @@ def test_broken_and_deep_pages(spark):
     assert got == [None, "", "<", "a < b", "x", "deep", "t", "", "c"]
 
 
+def test_tables_nested_ten_thousand_deep_and_a_page_of_megabytes():
+    assert page_text("<table><tr><td>a<td>" * 10_000 + "deep").split() == ["a"] * 10_000 + ["deep"]
+    rows = "".join(f"<tr><td>{i}<td>{'word ' * 9}" for i in range(60_000))
+    lines = page_text(f"<table>{rows}</table>").split("\n")
+    assert len(lines) == 60_000 and lines[-1] == "59999  " + ("word " * 9).strip()
+
+
+def test_formulas_and_labels_of_drawings_are_shown():
+    page = """<p>So <math><mi>a</mi><mo>+</mo><mi>b</mi><annotation>no</annotation></math> holds.
+        <svg><title>no</title><defs><text>no</text></defs><text>axis</text><path d="M0"/><text>label</text></svg>"""
+    assert page_text(page) == "So a+b holds. axis label"
+
+
+def test_empty_tables_of_pages_and_responses(spark):
+    assert extract_text(spark.createDataFrame([], "page_id int, html string")).collect() == []
+    fields = "record_id string, target_uri string, date string, http_headers string, payload string"
+    assert web_archive.derive_records(spark.createDataFrame([], fields)).collect() == []
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     # Made up for the test.
     rows = [("<urn:1>", "http://a/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", "<p>été"), (None,) * 5]
