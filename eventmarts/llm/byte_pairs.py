@@ -206,8 +206,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
         own = codec(definition)
         for batch in batches:
             for part in _portions(batch):
-                ids = pa.array([own.encode(t) for t in part["text"].to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "token_ids"])
+                yield _encoded(own, part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
@@ -221,16 +220,36 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
         own = codec(definition)
         for batch in batches:
             for part in _portions(batch):
-                ids = part["token_ids"].flatten().to_numpy().tolist()
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(part["token_ids"]), 0).to_numpy()).tolist()
-                texts = pa.array([own.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["token_ids"], texts], ["doc_id", "token_ids", "text"])
+                yield _decoded(own, part)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.mapInArrow(decode, f"doc_id {kind}, token_ids array<int>, text string")
 
 
+def recode_documents(docs: DataFrame, definition: str) -> DataFrame:
+    """What ``decode_documents`` gives for ``encode_documents``, with both done by one worker per task."""
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(definition)
+        for batch in batches:
+            for part in _portions(batch):
+                yield _decoded(own, _encoded(own, part))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(recode, f"doc_id {kind}, token_ids array<int>, text string")
+
+
+def _encoded(own: BytePairCodec, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids = pa.array([own.encode(t) for t in rows["text"].to_pylist()], pa.list_(pa.int32()))
+    return pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "token_ids"])
+
+
+def _decoded(own: BytePairCodec, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids = rows["token_ids"].flatten().to_numpy().tolist()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(rows["token_ids"]), 0).to_numpy()).tolist()
+    texts = pa.array([own.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+    return pa.RecordBatch.from_arrays([rows["doc_id"], rows["token_ids"], texts], ["doc_id", "token_ids", "text"])
+
+
 def _portions(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Slices of a batch, so that only some texts at a time exist as Python objects."""
     for start in range(0, batch.num_rows, rows):

@@ -25,9 +25,8 @@ def tokenizer_file(name: str) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     definition = byte_pairs.read_definition(tokenizer_file("byte_bpe_50k.json"))
-    encoded = byte_pairs.encode_documents(table(spark, tables_dir, "documents"), definition)
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return byte_pairs.decode_documents(encoded, definition).select(
+    return byte_pairs.recode_documents(table(spark, tables_dir, "documents"), definition).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -35,6 +35,7 @@ def test_documents_survive_a_round_trip(spark):
     encoded = byte_pairs.encode_documents(documents(spark, ODD_TEXTS), definition)
     got = {r.doc_id: r for r in byte_pairs.decode_documents(encoded, definition).collect()}
     assert len(got) == len(ODD_TEXTS)
+    assert got == {r.doc_id: r for r in byte_pairs.recode_documents(documents(spark, ODD_TEXTS), definition).collect()}
     for i, text in enumerate(ODD_TEXTS):
         assert got[i].token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert got[i].text == (text or "")
