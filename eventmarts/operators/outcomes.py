@@ -122,3 +122,11 @@ def rapid_gap_threshold_sweep(events: DataFrame, settled: DataFrame, thresholds=
     return cum.withColumn(
         "precision", F.try_divide(F.col("fraud").cast("double"), F.col("labeled").cast("double"))
     )
+
+
+def alert_precision_by_severity(reviewed: DataFrame) -> DataFrame:
+    """Share of fraud among reviewed alerts per run, rule and severity; ``reviewed`` is ``alert_outcome_join``."""
+    counted = reviewed.groupBy("run_id", "rule_name", "severity").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count("is_fraud").alias("reviewed_alerts"),
+        F.count(F.when(F.col("is_fraud"), 1)).alias("fraud_alerts"))
+    return counted.withColumn("precision", F.try_divide(F.col("fraud_alerts").cast("double"), F.col("reviewed_alerts")))

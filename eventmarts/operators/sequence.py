@@ -74,19 +74,27 @@ def running_counts(
     flags: dict,
     time_col: str = "event_time",
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    kind: str = "long",
+    segment: Column = None,
 ) -> DataFrame:
     """For each ``out: flag`` pair add ``out``: rows up to and including this
-    one (in ``order`` within ``keys``) whose ``flag`` column is true."""
+    one (in ``order`` within ``keys``) whose ``flag`` column is true.
+
+    With ``kind`` "double" the columns may hold numbers, which are summed.
+    ``segment`` is as in ``previous_in_order``.
+    """
     keys, order = list(keys), list(order)
     cols = df.columns
     seg = "_seg"
-    staged = df.withColumn(seg, time_segment(F.col(time_col), segment_seconds))
+    if segment is None:
+        segment = time_segment(F.col(time_col), segment_seconds)
+    staged = df.withColumn(seg, segment)
     w = Window.partitionBy(*keys, seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.select(
-        "*", *[F.sum(F.col(f).cast("long")).over(w).alias(f"_within_{o}") for o, f in flags.items()]
+        "*", *[F.sum(F.col(f).cast(kind)).over(w).alias(f"_within_{o}") for o, f in flags.items()]
     )
     totals = staged.groupBy(*keys, seg).agg(
-        *[F.sum(F.col(f).cast("long")).alias(f"_total_{o}") for o, f in flags.items()]
+        *[F.sum(F.col(f).cast(kind)).alias(f"_total_{o}") for o, f in flags.items()]
     )
     w_keys = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

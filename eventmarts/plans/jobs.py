@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmarts import schemas
-from eventmarts.functions.time import week_start
+from eventmarts.functions.time import utc_date, week_start
 from eventmarts.operators import (
     approx,
     clean,
     clusters,
+    explanations,
     fraud,
     funnel,
+    loyalty,
     model,
     outcomes,
     payload_schema,
@@ -28,7 +30,9 @@ from eventmarts.operators import (
     runs,
     sessions,
     shop,
+    stream_coverage,
     stream_latency,
+    traffic,
 )
 from eventmarts.plans import builds, dashboard, erasure, maintain, stored_reports
 from eventmarts.plans.streams import (
@@ -41,7 +45,16 @@ from eventmarts.plans.streams import (
 )
 from eventmarts.session import scratch_folder
 from eventmarts.sources import tables
-from eventmarts.sources.layers import store_once
+from eventmarts.sources.layers import (
+    publish_files,
+    read_layer,
+    replace_runs,
+    stage_csv,
+    store_once,
+    table_exists,
+    table_root,
+    write_layer,
+)
 from eventmarts.streaming import ingest
 
 
@@ -82,26 +95,46 @@ def mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Layers ---------------------------------------------------------------------
 
-def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, valid, deduplicated events of every run."""
-    return clean.clean_events(bronze(spark, tables_dir))
+def _layer(spark: SparkSession, rows: DataFrame, root: str, table: str, schema, partitions=None) -> DataFrame:
+    """``rows`` stored as a layer under ``root``, or in a fresh folder, and read back.
+
+    In a folder that has the layer already, only the runs of ``rows`` are replaced.
+    """
+    root = root or scratch_folder(spark, "layers")
+    if table_exists(spark, table_root(root, table)):
+        rows = store_once(rows, table)
+        run_ids = [r.run_id for r in rows.select("run_id").distinct().collect()]
+        replace_runs(rows, table_root(root, table), schema, run_ids, partitions)
+    else:
+        run_ids = None
+        write_layer(rows, root, table, schema=schema, partitions=partitions)
+    return read_layer(spark, root, table, schema, run_ids)
+
+
+def silver_build(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Typed, valid, deduplicated events of every run, stored by run and date."""
+    events = clean.clean_events(bronze(spark, tables_dir))
+    return _layer(spark, events, root, builds.SILVER_TABLE, schemas.SILVER_SCHEMA)
 
 
-def funnel_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily distinct users per step and conversion from the step before."""
-    return funnel_mart(spark, tables_dir, shared=False)
+def funnel_mart_build(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Daily distinct users per step and conversion from the step before, stored by run and date."""
+    mart = funnel_mart(spark, tables_dir, shared=False)
+    return _layer(spark, mart, root, builds.FUNNEL_TABLE, schemas.FUNNEL_SCHEMA)
 
 
-def fraud_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rapid repeat, high-amount and country-change alerts, default thresholds."""
-    return alerts(spark, tables_dir)
+def fraud_mart_build(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Rapid repeat, high-amount and country-change alerts with default thresholds, stored by run and date."""
+    return _layer(spark, alerts(spark, tables_dir), root, builds.ALERT_TABLE, schemas.ALERT_SCHEMA)
 
 
 # Data health ----------------------------------------------------------------
 
-def validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid landed message with the first reason it failed."""
-    return clean.quarantine(bronze(spark, tables_dir))
+def validation_quarantine(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Every invalid landed message with the first reason it failed, stored by run and arrival day."""
+    rejects = clean.quarantine(bronze(spark, tables_dir)).withColumn("arrival_date", utc_date(F.col("kafka_timestamp")))
+    stored = _layer(spark, rejects, root, builds.QUARANTINE_TABLE, builds.QUARANTINE_SCHEMA, ["run_id", "arrival_date"])
+    return stored.drop("arrival_date")
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +195,17 @@ def stream_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_topic_records(spark, tables_dir), tables.read_stream_commits(spark, tables_dir))
 
 
+def stream_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the topic that the cleaning stream skipped or read more than once."""
+    return stream_coverage.stream_coverage_audit(
+        tables.read_topic_records(spark, tables_dir), tables.read_stream_commits(spark, tables_dir))
+
+
+def traffic_anomalies_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which traffic broke down or surged against the week before, per event type."""
+    return traffic.traffic_anomalies_hourly(silver(spark, tables_dir, shared=False))
+
+
 # Single-run reports -----------------------------------------------------------
 
 def latest_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +282,17 @@ def fraud_alerts_all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return fraud.fraud_alerts_for_profiles(silver(spark, tables_dir, event_types=("purchase",)), profiles)
 
 
+def alert_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alerted purchase with its rules, set against the user's earlier purchases."""
+    events = silver(spark, tables_dir, event_types=("purchase",))
+    return explanations.alert_explanations(events, fraud.fraud_alerts(events))
+
+
+def home_country_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases made outside the country of most of the user's events."""
+    return traffic.home_country_alerts(silver(spark, tables_dir))
+
+
 def purchase_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long users wait between consecutive purchases, bucketed per run."""
     return shop.purchase_gap_distribution(silver(spark, tables_dir, event_types=("purchase",)))
@@ -280,6 +335,16 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10)
     return related_products.products_bought_together(silver(spark, tables_dir, shared=False), k)
 
 
+def repeat_buyer_rate_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's buyers who bought again within 7 days, per run."""
+    return loyalty.repeat_buyer_rate_weekly(silver(spark, tables_dir, event_types=("purchase",)))
+
+
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of users by the week of their first activity, across runs."""
+    return loyalty.user_retention_weekly(silver(spark, tables_dir, shared=False))
+
+
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time and events from each buyer's first activity to the first purchase."""
     return shop.time_to_first_purchase(silver(spark, tables_dir))
@@ -312,6 +377,11 @@ def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_funnel(_sessions(spark, tables_dir))
 
 
+def product_view_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, day and product: viewers, and those who bought the product later in the same session."""
+    return loyalty.product_view_to_purchase(_sessions(spark, tables_dir))
+
+
 def session_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of derived sessions that purchase, with their length, per run and day."""
     return sessions.session_conversion_daily(sessions.session_summary(_sessions(spark, tables_dir)))
@@ -334,35 +404,50 @@ def search_term_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Across runs ---------------------------------------------------------------------
 
-def run_snapshot_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consecutive snapshot dates of the allowed runs; fails when none qualifies."""
+def _exported(report: DataFrame, name: str, target: str) -> DataFrame:
+    """A report written once, in its order, and as a CSV file called ``name`` in ``target`` or a fresh folder."""
+    spark = report.sparkSession
+    rows = store_once(report.coalesce(1), name)
+    publish_files(spark, {f"{name}.csv": stage_csv(rows, name)}, target or scratch_folder(spark, "dashboard"))
+    return rows
+
+
+def _allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run mapping; fails when no run qualifies."""
     return runs.require_rows(mapping(spark, tables_dir), "allowed run to report")
 
 
-def funnel_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Funnel marts of all mapped runs with snapshot dates, in dashboard order."""
-    trend = runs.funnel_trend(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
-    return runs.require_rows(trend, "funnel rows in the mapped runs")
+def run_snapshot_mapping(spark: SparkSession, tables_dir: str, target: str = None) -> DataFrame:
+    """Consecutive snapshot dates of the allowed runs, as a CSV file; fails when none qualifies."""
+    return _exported(_allowed(spark, tables_dir), "run_snapshot_mapping", target)
+
 
+def funnel_runs_export(spark: SparkSession, tables_dir: str, target: str = None) -> DataFrame:
+    """Funnel marts of all mapped runs with snapshot dates, in dashboard order, as a CSV file."""
+    trend = runs.funnel_trend(funnel_mart(spark, tables_dir), _allowed(spark, tables_dir))
+    return _exported(runs.require_rows(trend, "funnel rows in the mapped runs"), "funnel_runs", target)
 
-def rule_summary_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-rule alert summaries of all mapped runs and dates, in dashboard order."""
-    return runs.rule_trend(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
 
+def rule_summary_runs_export(spark: SparkSession, tables_dir: str, target: str = None) -> DataFrame:
+    """Per-rule alert summaries of all mapped runs and dates, in dashboard order, as a CSV file."""
+    trend = runs.rule_trend(alerts(spark, tables_dir), _allowed(spark, tables_dir))
+    return _exported(trend, "fraud_rule_summary_runs", target)
 
-def top_users_runs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each mapped run's top suspicious users ranked across the run."""
-    return runs.top_users_by_run(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+
+def top_users_runs_export(spark: SparkSession, tables_dir: str, target: str = None) -> DataFrame:
+    """Each mapped run's top suspicious users ranked across the run, as a CSV file."""
+    ranked = runs.top_users_by_run(alerts(spark, tables_dir), _allowed(spark, tables_dir))
+    return _exported(ranked, "suspicious_users_top5_runs", target)
 
 
 def rule_trend_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in each rule's alert count from one mapped run to the next."""
-    return runs.rule_trend_delta(alerts(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+    return runs.rule_trend_delta(alerts(spark, tables_dir), _allowed(spark, tables_dir))
 
 
 def funnel_run_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in each step's average daily conversion from one mapped run to the next."""
-    return runs.funnel_run_delta(funnel_mart(spark, tables_dir), run_snapshot_mapping(spark, tables_dir))
+    return runs.funnel_run_delta(funnel_mart(spark, tables_dir), _allowed(spark, tables_dir))
 
 
 # Review verdicts ------------------------------------------------------------------
@@ -381,6 +466,11 @@ def alert_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.alert_outcome_join(alerts(spark, tables_dir), settled_verdicts(spark, tables_dir))
 
 
+def alert_precision_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review precision of alerts per run, rule and severity."""
+    return outcomes.alert_precision_by_severity(alert_outcome_join(spark, tables_dir))
+
+
 def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of each rule profile's rules against settled verdicts."""
     events = silver(spark, tables_dir, event_types=("purchase",))
@@ -493,6 +583,10 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean events encoded as keyed JSON broker records for the events topic."""
-    return ingest.encode_events(silver(spark, tables_dir, shared=False))
+def event_publish(spark: SparkSession, tables_dir: str, servers: str = None) -> DataFrame:
+    """Clean events encoded as keyed JSON broker records, and published if ``servers`` names a broker."""
+    records = ingest.encode_events(silver(spark, tables_dir, shared=False))
+    if servers:
+        records = store_once(records, "published-events")
+        ingest.publish_events(records, servers)
+    return records

@@ -106,24 +106,24 @@ def replace_runs(df: DataFrame, path: str, schema: T.StructType, run_ids, partit
         spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(path)
 
 
-def write_layer(df: DataFrame, root: str, table: str, run_ids=None, schema: T.StructType = None) -> None:
-    """Write ``df`` partitioned by run and date under ``<root>/<table>``.
+def write_layer(df: DataFrame, root: str, table: str, run_ids=None, schema: T.StructType = None, partitions=None) -> None:
+    """Write ``df`` partitioned by run and date, or by ``partitions``, under ``<root>/<table>``.
 
     With ``run_ids`` None the whole table is replaced in one write. Otherwise
     only the named runs are replaced (a run may now have no rows), in one
     dynamic write, and other runs stay as they are.
     """
-    schema = schema or df.schema
+    schema, partitions = schema or df.schema, list(partitions or PARTITIONS)
     if run_ids is None:
         (
             df.select([f.name for f in schema.fields])
-            .hint("rebalance", *PARTITIONS)
+            .hint("rebalance", *partitions)
             .write.mode("overwrite")
-            .partitionBy(*PARTITIONS)
+            .partitionBy(*partitions)
             .parquet(table_root(root, table))
         )
         return
-    replace_runs(df, table_root(root, table), schema, list(run_ids))
+    replace_runs(df, table_root(root, table), schema, list(run_ids), partitions)
 
 
 def read_layer(spark: SparkSession, root: str, table: str, schema: T.StructType, run_ids=None) -> DataFrame:

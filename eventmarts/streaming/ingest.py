@@ -103,14 +103,11 @@ def encode_events(events: DataFrame, topic: str = schemas.DEFAULT_TOPIC) -> Data
     )
 
 
+def kafka_sink_options(servers: str, topic: str = schemas.DEFAULT_TOPIC) -> dict:
+    """Options of the Kafka sink: acknowledged by all replicas, up to 3 retries."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all", "kafka.retries": "3"}
+
+
 def publish_events(records: DataFrame, servers: str, topic: str = schemas.DEFAULT_TOPIC) -> None:
-    """Publish records to the topic, acknowledged by all replicas, up to 3 retries."""
-    (
-        records.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("kafka.acks", "all")
-        .option("kafka.retries", "3")
-        .save()
-    )
+    """Publish keyed records to the topic (needs the spark-sql-kafka connector on the classpath)."""
+    records.select("key", "value").write.format("kafka").options(**kafka_sink_options(servers, topic)).save()

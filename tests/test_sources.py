@@ -82,3 +82,8 @@ def test_a_large_day_is_written_as_several_files(spark, tmp_path):
     finally:
         spark.conf.set(size, before)
     assert len(list(tmp_path.glob("events/run_id=r1/event_date=2024-03-01/*.parquet"))) > 2
+
+
+def test_events_are_published_with_all_replicas_and_retries():
+    assert ingest.kafka_sink_options("broker:9092", "events") == {
+        "kafka.bootstrap.servers": "broker:9092", "topic": "events", "kafka.acks": "all", "kafka.retries": "3"}
