@@ -168,12 +168,12 @@ def term_counts(model: ToxicityModel, text: Column) -> Column:
     return count(text)
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_stems: int = 2_000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """Learns a model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts they belong to.
 
-    At most ``most_rows`` labelled documents are used, chosen by a hash of their id, and at most
-    ``most_stems`` stems, the most frequent ones, so the model fits into every task. Null labels
-    and texts are left out. Without toxic examples every score is 0.
+    At most ``most_rows`` labelled documents are used, chosen by a hash of their id. Every stem that
+    marks toxic ones among them is kept; so many documents hold few enough for every task. Null
+    labels and texts are left out. Without toxic examples every score is 0.
     """
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     chosen = chosen.select("doc_id", F.col("toxic").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
@@ -182,8 +182,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_stem
         .join(F.broadcast(chosen.limit(most_rows)), "doc_id"),  # a bounded number of short rows
         "labelled",
     )
-    n_toxic = sample.agg(F.sum("toxic")).first()[0] or 0
-    stems = _stems(sample, max(FEWEST_DOCUMENTS, n_toxic // 40), most_stems)
+    stems = _stems(sample)
     if not stems:
         return ToxicityModel((), intercept=-20.0)
     model = ToxicityModel(tuple(stems))
@@ -200,8 +199,8 @@ def _damped(count: Column) -> Column:
     return count / (count + 0.25)
 
 
-def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
-    """Beginnings of words that mark toxic documents, at least ``least`` of them.
+def _stems(sample: DataFrame, least: int = FEWEST_DOCUMENTS) -> list[str]:
+    """Beginnings of words that mark toxic documents, at least ``least`` of them, however many there are.
 
     Other documents count against a stem only where they use it themselves, not where they quote it.
     """
@@ -220,8 +219,7 @@ def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
     counts = sample.where("toxic in (0, 1)").mapInArrow(beginnings, "stem string, toxic long, clean long")
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     pure = counts.where((F.col("toxic") >= least) & (F.col("toxic") + 0.5 >= (F.col("clean") + 0.5) * LEAST_RATIO))
-    # Long words bring many beginnings each, so more rows are looked at than stems are kept.
-    found = {r.stem: r.toxic for r in pure.orderBy(F.desc("toxic"), "stem").limit(most * LONGEST_STEM).collect()}
+    found = {r.stem: r.toxic for r in pure.collect()}
     stems: dict[str, int] = {}
     for stem in sorted(found):
         shortest = next((stem[:n] for n in range(SHORTEST_STEM, len(stem)) if stem[:n] in found), stem)
@@ -230,7 +228,7 @@ def _stems(sample: DataFrame, least: int, most: int) -> list[str]:
     # Of each family, the longest beginning that still covers most of its documents.
     chosen = {max((s for s in found if s.startswith(short) and len(s) <= size and found[s] >= 0.9 * found[short]),
                   key=len): found[short] for short, size in stems.items()}
-    stems = sorted(chosen, key=lambda s: (-chosen[s], s))[:most]
+    stems = sorted(chosen, key=lambda s: (-chosen[s], s))
     contexts = _contexts(sample.where("toxic = 1"), stems)
     return [s for s in stems if contexts.get(s, 0) >= least]
 

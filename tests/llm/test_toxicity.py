@@ -62,3 +62,13 @@ def test_terms_that_clean_documents_quote_are_learned(spark):
     model = toxicity.learn(docs, labels)
     got = [r.score for r in docs.withColumn("score", toxicity.score(model, F.col("text"))).orderBy("doc_id").collect()]
     assert min(got[:60]) > 0.7 and max(got[60:]) < 0.3
+
+
+def test_a_rare_term_is_learned_however_many_labels_there_are(spark):
+    # Made up for the test: one term in 10 of 810 toxic documents, another one in the rest.
+    filler = lambda k: " ".join(f"plain{(k * 7 + i) % 90}" for i in range(6))
+    rows = [(f"{filler(k)} {'wrundel' if k < 10 else 'grobnik'} {filler(k + 1)}", 1) for k in range(810)]
+    rows += [(f"{filler(k)} {filler(k + 3)}", 0) for k in range(900)]
+    docs = documents(spark, [text for text, _ in rows])
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id long, toxic int")
+    assert {stem[:4] for stem in toxicity.learn(docs, labels).stems} == {"wrun", "grob"}
