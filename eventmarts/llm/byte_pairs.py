@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
+from eventmarts.llm.common import returning_memory
+
 #: Splits a text into words, as byte-level tokenizers do unless their definition says otherwise.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: In UTF-8, texts of these bytes alone have characters below U+0500, on which libraries agree.
@@ -209,7 +211,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
                 yield _encoded(own, part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
+    return docs.mapInArrow(returning_memory(encode), f"doc_id {kind}, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
@@ -223,7 +225,7 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
                 yield _decoded(own, part)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(decode, f"doc_id {kind}, token_ids array<int>, text string")
+    return encoded.mapInArrow(returning_memory(decode), f"doc_id {kind}, token_ids array<int>, text string")
 
 
 def recode_documents(docs: DataFrame, definition: str) -> DataFrame:
@@ -235,7 +237,7 @@ def recode_documents(docs: DataFrame, definition: str) -> DataFrame:
                 yield _decoded(own, _encoded(own, part))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(recode, f"doc_id {kind}, token_ids array<int>, text string")
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(recode), f"doc_id {kind}, token_ids array<int>, text string")
 
 
 def _encoded(own: BytePairCodec, rows: pa.RecordBatch) -> pa.RecordBatch:

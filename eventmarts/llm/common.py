@@ -1,5 +1,8 @@
 """What the text operators share: reading tables, row keys and stored intermediate tables."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,3 +33,15 @@ def text_hash(text: Column) -> Column:
 def with_fields(df: DataFrame, added: str) -> StructType:
     """The schema of ``df`` followed by the fields that ``added`` declares."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def returning_memory(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` over the batches of a task, which gives the memory of finished batches back at its end.
+
+    Spark keeps idle Python workers for later tasks, and Arrow keeps what a worker once needed.
+    """
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.llm.common import stored, with_fields
+from eventmarts.llm.common import returning_memory, stored, with_fields
 
 #: Bytes that belong to words, after A-Z are lowered: digits, a-z and all beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -180,7 +180,7 @@ def _match_block(docs: DataFrame, texts: list[tuple[str, str]], window: int) ->
                  pa.array(items, pa.list_(pa.string()))],
                 [*kept, "n_words", "hits", "items"])
 
-    return docs.mapInArrow(match, with_fields(docs.select(*kept), HITS))
+    return docs.mapInArrow(returning_memory(match), with_fields(docs.select(*kept), HITS))
 
 
 def _merged(one: list[tuple[int, int]], other: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.llm.common import stored, text_hash, with_fields
+from eventmarts.llm.common import returning_memory, stored, text_hash, with_fields
 
 #: Bytes of the piece that a window picks.
 PIECE = 48
@@ -168,7 +168,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                          pa.array((place - start).astype(np.int32)), pa.array(run.view(np.int64))],
                         ["row", "start", "count", "piece", "place", "run"])
 
-    return docs.select("row", "text").mapInArrow(_gathered(find, RUN), RUN)
+    return docs.select("row", "text").mapInArrow(returning_memory(_gathered(find, RUN)), RUN)
 
 
 def _gathered(function, schema: str, rows: int = 50_000):
@@ -240,7 +240,7 @@ def _cuts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 if found:
                     yield _pieces(row, found, length)
 
-    return texts.mapInArrow(_gathered(cut, CUTS), CUTS)
+    return texts.mapInArrow(returning_memory(_gathered(cut, CUTS)), CUTS)
 
 
 def _sorted_groups(cuts: DataFrame, length: int) -> DataFrame:
@@ -268,7 +268,7 @@ def _sorted_groups(cuts: DataFrame, length: int) -> DataFrame:
         if held:
             yield from _compared(pa.Table.from_batches(held), length)
 
-    return groups.mapInArrow(compare, SPANS)
+    return groups.mapInArrow(returning_memory(compare), SPANS)
 
 
 def _pieces(row: int, found: list[tuple], length: int) -> pa.RecordBatch:
@@ -357,7 +357,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carried: tuple[str, ...]
                 [*batch.schema.names[:-1], "n_bytes", "kept", "n_removed", "n_spans"])
 
     return joined.mapInArrow(
-        remove, with_fields(joined.drop("spans"), "n_bytes long, kept binary, n_removed long, n_spans long"))
+        returning_memory(remove), with_fields(joined.drop("spans"), "n_bytes long, kept binary, n_removed long, n_spans long"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:

@@ -163,6 +163,7 @@ def term_counts(model: ToxicityModel, text: Column) -> Column:
         for t in texts:
             kinds = Counter("quoted" if quoted else kind for _, kind, quoted in _terms(t or "", made[0]))
             rows.append([float(kinds[k]) for k in ("exact", "near", "quoted")])
+        pa.default_memory_pool().release_unused()  # Spark keeps idle workers, and Arrow what they once needed
         return pd.DataFrame(rows, columns=FEATURES, dtype="float64")
 
     return count(text)
