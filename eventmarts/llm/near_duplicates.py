@@ -34,8 +34,8 @@ from eventmarts.llm.decontamination import words_of
 BANDS, BAND, DEPTH = 20, 4, 12
 REGISTERS = BANDS * BAND
 REMEMBERED_WORDS = 200_000
-#: How common a shingle is gets estimated from about so many texts, in a table of so many bits.
-COUNTED_TEXTS, COUNTED_BITS = 20_000, 20
+#: Shingles are counted in a table of 2 to the power of so many places, by their first bits.
+COUNTED_BITS = 20
 #: A repeated shingle weighs more by this part of its count's logarithm. It is small, since texts are
 #: verified by their sets of shingles: repeats must not keep alike texts from sharing a band.
 REPEATS = 0.125
@@ -244,7 +244,7 @@ def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 
     They are numbered by ``place``, the rarest first. Of the smaller of two such texts, the shared
     one is even among those marked ``first``. Any order that all texts follow finds every pair; the
-    rarest first finds few others, so an estimate of how common shingles are is enough.
+    rarest first, counted over all ``texts``, finds few others.
     """
     drop = np.uint32(32 - COUNTED_BITS)
 
@@ -256,11 +256,11 @@ def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
-    share = max(1, texts.count() // COUNTED_TEXTS)
-    counted = texts.where(F.pmod(F.xxhash64("content"), F.lit(share)) == 0).select("shingles")
-    counted = counted.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counted = texts.select("shingles").mapInArrow(returning_memory(count), "slot int, n long")
+    counted = counted.groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    # Only their order matters, and the ranks of the counts take half the room.
     common = np.zeros(1 << COUNTED_BITS, np.int32)
-    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    common[counted["slot"].to_numpy()] = np.unique(counted["n"].to_numpy(), return_inverse=True)[1] + 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

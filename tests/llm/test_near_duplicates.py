@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from eventmarts.llm import near_duplicates
 from eventmarts.llm.components import connected_components
@@ -80,3 +81,14 @@ def test_alike_texts_of_one_template_are_found_among_less_similar_ones(spark):
         texts.append(" ".join(template + own))
     got = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(documents(spark, texts)).collect()}
     assert got == {k: k - 200 if 200 <= k < 220 else k for k in range(400)}
+
+
+def test_rarest_shingles_are_counted_in_all_texts(spark):
+    # Two texts each share their first shingle, which lies in a place of its own, as each one's second does.
+    pairs = 21_000
+    one = lambda i: np.array([i // 2 << 12, (pairs + i) << 12], np.uint32).tobytes()
+    rows = pa.table({"content": [b"%d" % i for i in range(2 * pairs)], "group": range(2 * pairs),
+                     "shingles": [one(i) for i in range(2 * pairs)]})
+    chosen = near_duplicates._rarest_shingles(spark.createDataFrame(rows), 0.8).select("content", "shingle").toArrow()
+    assert {int(c): s for c, s in zip(*(chosen[k].to_pylist() for k in ("content", "shingle")))} == {
+        i: (pairs + i) << 12 for i in range(2 * pairs)}
