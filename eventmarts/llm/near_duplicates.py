@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -308,15 +307,18 @@ def _shingle_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles are at least so similar."""
-    @F.pandas_udf("double")
-    def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
-        def of(a: bytes, b: bytes) -> float:
-            both = np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            return shared / (len(both) - shared)
-        return pd.Series([of(a, b) for a, b in zip(one, other)], dtype="float64")
+    def shared_part(one: np.ndarray, other: np.ndarray) -> float:
+        both = np.concatenate([one, other])
+        both.sort()
+        shared = int((both[1:] == both[:-1]).sum())
+        return shared / (len(both) - shared)
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [[np.frombuffer(one.as_buffer(), np.uint32) for one in batch[end]] for end in ("a_set", "b_set")]
+            found = pa.array([shared_part(*two) >= similarity for two in zip(*sets)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch[end].filter(found) for end in ("a", "b")], ["a", "b"])
 
     for end in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("content").alias(end), F.col("shingles").alias(f"{end}_set")), end)
-    return pairs.where(jaccard("a_set", "b_set") >= similarity).select("a", "b")
+    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(returning_memory(alike), "a binary, b binary")
