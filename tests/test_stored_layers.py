@@ -53,6 +53,15 @@ def test_erasure_leaves_what_a_rebuild_without_the_users_gives(spark, tmp_path):
     assert again == [("r1", 0, 4, 0, 2), ("r2", 0, 1, 0, 1)]
 
 
+def test_erasure_parses_the_messages_once(spark, tmp_path, monkeypatch):
+    messages = bronze(spark, [_purchase("a", "bot", 1), _purchase("b", "u1", 2)])
+    root, parses, parse = str(tmp_path / "layers"), [], clean.parse_events
+    erasure.store_layers(spark, messages, spark.createDataFrame([], schemas.CASE_OUTCOME_SCHEMA), root)
+    monkeypatch.setattr(clean, "parse_events", lambda df: parses.append(df) or parse(df))
+    assert [r.erased_messages for r in erasure.erase_users(spark, root, ["bot"]).collect()] == [1]
+    assert len(parses) == 1
+
+
 @pytest.fixture(scope="module")
 def layers(tmp_path_factory):
     return str(tmp_path_factory.mktemp("layers"))
