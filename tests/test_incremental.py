@@ -252,3 +252,16 @@ def test_filter_on_ten_thousand_partitions_selects_and_prunes(spark, tmp_path):
     assert sorted(r.n for r in found.collect()) == [1, 3, 4]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan
+
+
+def test_events_that_come_once_are_stored_without_a_comparison(spark, tmp_path, monkeypatch):
+    stored, compared = maintain.Tables(str(tmp_path / "tables")), []
+    dedup_latest = clean.dedup_latest
+    monkeypatch.setattr(clean, "dedup_latest", lambda rows: compared.append(rows) or dedup_latest(rows))
+    first = [event(f"e{i}", "u1", f"2024-03-0{1 + i % 3}T10:00:00Z") for i in range(9)]
+    later = [event(e, "u1", "2024-03-05T10:00:00Z") for e in ("e4", "new", "twice", "twice")]
+    for texts, start, expected in ((first, 0, []), (later, 9, ["e4", "e4", "twice", "twice"])):
+        maintain.apply_batch(spark, stored, bronze(spark, texts, "r1", start), folder=str(tmp_path / str(start)))
+        assert sorted(r.event_id for r in compared.pop().select("event_id").collect()) == expected
+    rebuilt = dedup_latest(clean.filter_valid_events(clean.parse_events(bronze(spark, first + later, "r1"))))
+    assert spark_rows(maintain.read_silver(spark, stored)) == spark_rows(rebuilt)
