@@ -265,3 +265,14 @@ def test_events_that_come_once_are_stored_without_a_comparison(spark, tmp_path,
         assert sorted(r.event_id for r in compared.pop().select("event_id").collect()) == expected
     rebuilt = dedup_latest(clean.filter_valid_events(clean.parse_events(bronze(spark, first + later, "r1"))))
     assert spark_rows(maintain.read_silver(spark, stored)) == spark_rows(rebuilt)
+
+
+def test_alert_refresh_looks_at_purchases_only(spark, tmp_path, monkeypatch):
+    stored, searched = maintain.Tables(str(tmp_path)), []
+    rows_of_keys = maintain.rows_of_keys
+    monkeypatch.setattr(maintain, "rows_of_keys", lambda silver, *keys: searched.append(silver) or rows_of_keys(silver, *keys))
+    landed = bronze(spark, [event("e1", "u1", "2024-03-01T10:00:00Z", amount=500.0, country="KR"),
+                            event("e2", "u1", "2024-03-01T10:01:00Z", "view")])
+    maintain.apply_batch(spark, stored, landed, ("alerts",))
+    assert [[r.event_id for r in rows.collect()] for rows in searched] == [["e1"]]
+    assert maintain.read_stored(spark, stored.alerts, schemas.ALERT_SCHEMA).count() == 1
