@@ -3,14 +3,21 @@
 A user with d products is a common buyer of about d * d / 2 pairs. Users'
 products are dealt to baskets of bounded size, and every two baskets of a user
 meet on their own. So the pairs of one heavy buyer are counted by many tasks,
-and no task ever holds all products of a user.
+and no task ever holds all products of a user. Few rows make many pairs, so
+the meetings are dealt to tasks by the number of pairs that they will make.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmarts.sources.layers import store_once
+
 #: About so many products of a user lie in one basket.
 BASKET = 64
+#: About so many pairs of products are formed and counted by one task.
+PAIRS = 500_000
 
 
 def products_bought_together(events: DataFrame, k: int = 10, basket: int = BASKET) -> DataFrame:
@@ -20,7 +27,7 @@ def products_bought_together(events: DataFrame, k: int = 10, basket: int = BASKE
     is the same in every run, and buying a product again changes nothing.
     """
     bought = events.where((F.col("event_type") == "purchase") & F.col("product_id").isNotNull())
-    bought = bought.select("user_id", "product_id").distinct()
+    bought = store_once(bought.select("user_id", "product_id").distinct(), "bought-products")
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     pairs = common_buyers(bought, basket)
     both_ways = pairs.select(
@@ -34,8 +41,10 @@ def products_bought_together(events: DataFrame, k: int = 10, basket: int = BASKE
         (F.col("common_buyers") / F.col("buyers")).alias("share"))
 
 
-def common_buyers(bought: DataFrame, basket: int = BASKET) -> DataFrame:
+def common_buyers(bought: DataFrame, basket: int = BASKET, pairs_per_task: int = PAIRS) -> DataFrame:
     """``one`` < ``other`` and their number of common buyers, from distinct users and products."""
+    formed = bought.groupBy("user_id").count().agg(F.sum(F.col("count") * (F.col("count") - 1.0) / 2)).first()[0]
+    tasks = math.ceil((formed or 1) / pairs_per_task) or 1
     sizes = bought.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / basket).cast("int").alias("baskets"))
     few = bought.join(sizes.where("baskets > 1"), "user_id", "left")
     own = F.when(F.col("baskets") > 1, F.pmod(F.xxhash64("product_id"), F.col("baskets")).cast("int")).otherwise(0)
@@ -44,7 +53,8 @@ def common_buyers(bought: DataFrame, basket: int = BASKET) -> DataFrame:
     # A basket goes to its meeting with every other one of the user; its meeting with itself is one of them.
     meetings = F.transform(F.sequence(F.lit(0), F.coalesce("baskets", F.lit(1)) - 1), lambda b: F.struct(
         F.least("basket", b).alias("low"), F.greatest("basket", b).alias("high")))
-    met = filled.select("user_id", "basket", "products", F.inline(meetings)).groupBy("user_id", "low", "high").agg(
+    dealt = filled.select("user_id", "basket", "products", F.inline(meetings)).repartition(tasks, "user_id", "low", "high")
+    met = dealt.groupBy("user_id", "low", "high").agg(
         F.any_value(F.when(F.col("basket") == F.col("low"), F.col("products")), True).alias("left"),
         F.any_value(F.when(F.col("basket") == F.col("high"), F.col("products")), True).alias("right"))
     sides = met.where("left is not null and right is not null").select(

@@ -53,6 +53,14 @@ def test_common_buyers_equal_brute_force_with_a_heavy_buyer(spark, basket):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_pairs_of_products_are_dealt_to_tasks_by_their_number(spark):
+    bought = spark.range(40 * 30).select((F.col("id") % 40).cast("string").alias("user_id"), (F.col("id") / 40).cast("int").cast("string").alias("product_id"))
+    pairs = related_products.common_buyers(bought, basket=8, pairs_per_task=1000)
+    # 40 users with 435 pairs each.
+    assert ", 18), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.groupBy("common_buyers").count().collect()] == [(40, 435)]
+
+
 @pytest.mark.parametrize("width", [None, 16])
 def test_stream_delays_equal_brute_force(spark, sf0001, width):
     records = tables.read_topic_records(spark, sf0001)
