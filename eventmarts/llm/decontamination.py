@@ -146,6 +146,11 @@ def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     The items are split into blocks by their number of words. Each block is matched in one pass
     over the documents; a benchmark of common size is one block.
     """
+    return _matched(docs, items, window, carried)
+
+
+def _matched(docs: DataFrame, items: DataFrame, window: int, carried: tuple[str, ...], cutting: bool = False) -> DataFrame:
+    """What ``find_test_passages`` returns; ``cutting`` adds ``cleaned``, the text without its hits, null if it has none."""
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = n_bytes // (6 * BLOCK_WORDS) + 1
@@ -153,12 +158,15 @@ def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     found = docs.select("doc_id", "text", *carried)
     for k in range(blocks):
         texts = [tuple(row) for row in items.where(block == k).collect()]
-        found = _match_block(stored(found, "matched") if k else found, texts, window)
+        found = _match_block(stored(found, "matched") if k else found, texts, window, cutting and k == blocks - 1)
     return found
 
 
-def _match_block(docs: DataFrame, texts: list[tuple[str, str]], window: int) -> DataFrame:
-    """``docs`` with the hits of one block of items, and those of earlier blocks if it has any."""
+def _match_block(docs: DataFrame, texts: list[tuple[str, str]], window: int, cutting: bool) -> DataFrame:
+    """``docs`` with the hits of one block of items, and those of earlier blocks if it has any.
+
+    The worker that matches a text also cuts it: a second Python step would double each task's workers.
+    """
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,14 +181,17 @@ def _match_block(docs: DataFrame, texts: list[tuple[str, str]], window: int) ->
                 counts.append(len(words))
                 hits.append(_merged(found, [(h["first"], h["last"]) for h in known]))
                 items.append(sorted(hit.union(before)))
+            cleaned = [pa.array([_without(text.as_py(), h) if h else None for text, h in zip(batch["text"], hits)],
+                                pa.string())] if cutting else []
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array(counts, pa.int64()),
                  pa.array([[{"first": a, "last": b} for a, b in h] for h in hits],
                           pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
-                 pa.array(items, pa.list_(pa.string()))],
-                [*kept, "n_words", "hits", "items"])
+                 pa.array(items, pa.list_(pa.string())), *cleaned],
+                [*kept, "n_words", "hits", "items", *(["cleaned"] if cutting else [])])
 
-    return docs.mapInArrow(returning_memory(match), with_fields(docs.select(*kept), HITS))
+    added = f"{HITS}, cleaned string" if cutting else HITS
+    return docs.mapInArrow(returning_memory(match), with_fields(docs.select(*kept), added))
 
 
 def _merged(one: list[tuple[int, int]], other: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -203,25 +214,17 @@ def remove_test_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     words more than the share ``most_covered`` is hit is dropped whole. Returns ``doc_id``, the
     old ``text``, the columns in ``carried`` and ``cleaned``; documents without hits keep their text, nulls included.
     """
-    found = find_test_passages(docs, items, window, carried)
+    found = _matched(docs, items, window, carried, cutting=True)
     n_hit = F.expr("aggregate(hits, 0L, (n, h) -> n + h.last - h.first + 1)")
-
-    @F.pandas_udf("string")
-    def cut(texts, hits):
-        return texts.combine(hits, _without)
-
-    cleaned = F.when(F.size("hits") > 0, cut("text", "hits")).otherwise(F.col("text"))
     return found.where(n_hit <= F.col("n_words") * most_covered).select(
-        "doc_id", "text", *carried, cleaned.alias("cleaned"))
+        "doc_id", "text", *carried, F.coalesce("cleaned", "text").alias("cleaned"))
 
 
-def _without(text: str | None, hits) -> str | None:
-    if text is None or not len(hits):
-        return text
+def _without(text: str, hits: list[tuple[int, int]]) -> str:
     data = text.encode()
     places = [m.span() for m in WORD.finditer(data.translate(LOWERED))]
     kept, end = [], 0
-    for hit in hits:
-        kept.append(data[end : places[hit["first"]][0]])
-        end = places[hit["last"]][1]
+    for first, last in hits:
+        kept.append(data[end : places[first][0]])
+        end = places[last][1]
     return b"".join([*kept, data[end:]]).decode()

@@ -49,6 +49,17 @@ def test_passages_are_cut_out_and_leaked_documents_dropped(spark):
     assert got == {0: "Before it, . After it all goes on.", 2: None, 3: "", 4: "clean"}
 
 
+def test_passages_of_several_blocks_are_cut_in_one_python_step(spark, monkeypatch):
+    items = spark.createDataFrame([(i, f"a{i} b{i} c{i}") for i in range(9)], "item_id int, text string")
+    text = " ".join(f"a{i} B{i}, c{i}; here {i} stays some more text" for i in range(9))
+    for block_words in (150_000, 4):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+        cleaned = decontamination.remove_test_passages(documents(spark, [text]), items, window=3)
+        assert cleaned.first().cleaned == " ".join(f"; here {i} stays some more text" for i in range(9))
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "item_id int, text string")
